@@ -288,13 +288,12 @@ def thermo_readings(arrays: DataFrame) -> DataFrame:
     )
 
 
-def feed_readings(decoded: DataFrame, rooms: DataFrame) -> DataFrame:
-    """All usable-shape readings of the four feeds in one long table.
+def valid_messages(decoded: DataFrame, rooms: DataFrame) -> DataFrame:
+    """One row per usable message of the four feeds, with its readings array.
 
-    Columns: topic, partition, offset, msg_ts, site_id, element_no, timestamp,
-    room_id and the five measure columns (null outside the reading's feed).
-    Thermostat arrays are included only when kept. This is the single input
-    of framing, so the log is scanned and parsed once per job.
+    Thermostat arrays are included only when kept (first room registered,
+    one element per room of its controller). Columns: topic, partition,
+    offset, msg_ts, key_text, site_id, readings.
     """
     is_thermo = F.col("topic") == THERMO_TOPIC
     valid = decoded.where(F.col("reason").isNull()).select(
@@ -302,6 +301,7 @@ def feed_readings(decoded: DataFrame, rooms: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "msg_ts",
+        "key_text",
         "site_id",
         "readings",
         # Only thermostat arrays look up their controller; other rows carry a null key.
@@ -316,7 +316,20 @@ def feed_readings(decoded: DataFrame, rooms: DataFrame) -> DataFrame:
     return (
         valid.join(ctrl, ["site_id", "first_room"], "left")
         .where(kept)
-        .select("topic", "partition", "offset", "msg_ts", "site_id", F.inline("readings"))
+        .drop("first_room", "n")
+    )
+
+
+def feed_readings(decoded: DataFrame, rooms: DataFrame) -> DataFrame:
+    """All readings of the four feeds in one long table.
+
+    Columns: topic, partition, offset, msg_ts, site_id, element_no, timestamp,
+    room_id and the five measure columns (null outside the reading's feed).
+    Thermostat arrays are included only when kept. This is the single input
+    of framing, so the log is scanned and parsed once per job.
+    """
+    return valid_messages(decoded, rooms).select(
+        "topic", "partition", "offset", "msg_ts", "site_id", F.inline("readings")
     )
 
 

@@ -73,17 +73,16 @@ def _latest(cond: Column, *values: Column) -> Column:
     return F.max(F.when(cond, F.struct(F.col("timestamp"), F.col("offset"), *values)))
 
 
-def room_latest_readings(readings: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Per registered room, the newest usable value of each measure group.
+def latest_state_structs(readings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Per registered room, the latest usable reading of each measure group as structs.
 
-    Groups: co2; humidity with humidity_ratio of the same message; light;
-    temperature in Celsius. A reading counts when its main measure is neither
-    null nor NaN; ties on timestamp go to the greatest offset. ``max`` over
-    (timestamp, offset, value) structs is associative and commutative, so the
-    same table results from any order of input or any batch split.
+    Columns c, h, l, t hold (timestamp, offset, v[, r]) of the newest usable
+    CO2, humidity (with its ratio), light and Celsius temperature readings.
+    ``max`` over these structs is associative and commutative, so states
+    computed from any split of the input merge into the same table.
     """
     topic = F.col("topic")
-    state = (
+    return (
         readings.join(registered_rooms(rooms), ["site_id", "room_id"], "left_semi")
         .groupBy("site_id", "room_id")
         .agg(
@@ -103,7 +102,16 @@ def room_latest_readings(readings: DataFrame, rooms: DataFrame) -> DataFrame:
             ).alias("t"),
         )
     )
-    return latest_state_columns(state)
+
+
+def room_latest_readings(readings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Per registered room, the newest usable value of each measure group.
+
+    Groups: co2; humidity with humidity_ratio of the same message; light;
+    temperature in Celsius. A reading counts when its main measure is neither
+    null nor NaN; ties on timestamp go to the greatest offset.
+    """
+    return latest_state_columns(latest_state_structs(readings, rooms))
 
 
 LATEST_STATE_SCHEMA = (
@@ -141,14 +149,15 @@ def latest_state_columns(state: DataFrame) -> DataFrame:
     )
 
 
-def silent_rooms(latest: DataFrame, frame_metrics: DataFrame, rooms: DataFrame, quiet_minutes: int = 15) -> DataFrame:
+def silent_rooms(latest: DataFrame, readings: DataFrame, rooms: DataFrame, quiet_minutes: int = 15) -> DataFrame:
     """Registered rooms of reporting sites that have gone quiet.
 
     last_seen is the room's newest usable reading of any measure; site_last
-    the site's newest frame. A room is silent when it has no usable reading
-    or its last one is more than ``quiet_minutes`` before site_last.
+    the site's newest frame minute (its newest reading in any feed). A room
+    is silent when it has no usable reading or its last one is more than
+    ``quiet_minutes`` before site_last.
     """
-    site_last = frame_metrics.groupBy("site_id").agg(F.max("timestamp").alias("site_last"))
+    site_last = readings.groupBy("site_id").agg(F.max("timestamp").alias("site_last"))
     seen = latest.select(
         "site_id",
         "room_id",

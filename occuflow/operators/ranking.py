@@ -32,7 +32,13 @@ def chunked_position(
     keyed = df.withColumn("_order_key", order_key).withColumn(
         "_chunk", F.floor(F.col("_order_key") / F.lit(chunk_width)).cast("long")
     )
-    counts = keyed.groupBy(*group_cols, "_chunk").agg(F.count("*").alias("_chunk_rows"))
+    # Both windows share one exchange on (group, chunk); the chunk counts are
+    # read from the numbered rows, so the input is computed once.
+    chunk = Window.partitionBy(*group_cols, "_chunk")
+    numbered = keyed.withColumn(
+        "_in_chunk", F.row_number().over(chunk.orderBy("_order_key")) - 1
+    ).withColumn("_chunk_rows", F.count(F.lit(1)).over(chunk))
+    counts = numbered.groupBy(*group_cols, "_chunk").agg(F.max("_chunk_rows").alias("_chunk_rows"))
     before = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -43,9 +49,7 @@ def chunked_position(
         starts = starts.withColumn(
             total_name, F.sum("_chunk_rows").over(Window.partitionBy(*group_cols)).cast("long")
         )
-    within = Window.partitionBy(*group_cols, "_chunk").orderBy("_order_key")
-    numbered = keyed.withColumn("_in_chunk", F.row_number().over(within) - 1)
-    out = numbered.join(starts, [*group_cols, "_chunk"]).withColumn(
+    out = numbered.join(starts.drop("_chunk_rows"), [*group_cols, "_chunk"]).withColumn(
         name, (F.col("_chunk_start") + F.col("_in_chunk")).cast("long")
     )
     return out.drop("_order_key", "_chunk", "_chunk_rows", "_chunk_start", "_in_chunk")
@@ -65,15 +69,17 @@ def chunked_dense_rank_desc(
     """
     group_cols = list(group_cols)
     keyed = df.withColumn("_chunk", chunk)
-    counts = keyed.groupBy(*group_cols, "_chunk").agg(F.count("*").alias("_chunk_rows"))
+    within = Window.partitionBy(*group_cols, "_chunk")
+    numbered = keyed.withColumn(
+        "_in_chunk", F.row_number().over(within.orderBy(F.col(ts_col).desc()))
+    ).withColumn("_chunk_rows", F.count(F.lit(1)).over(within))
+    counts = numbered.groupBy(*group_cols, "_chunk").agg(F.max("_chunk_rows").alias("_chunk_rows"))
     newer = Window.partitionBy(*group_cols).orderBy(F.col("_chunk").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     starts = counts.withColumn(
         "_chunk_start", F.coalesce(F.sum("_chunk_rows").over(newer), F.lit(0)).cast("long")
-    )
-    within = Window.partitionBy(*group_cols, "_chunk").orderBy(F.col(ts_col).desc())
-    numbered = keyed.withColumn("_in_chunk", F.row_number().over(within))
+    ).drop("_chunk_rows")
     out = numbered.join(starts, [*group_cols, "_chunk"]).withColumn(
         name, (F.col("_chunk_start") + F.col("_in_chunk")).cast("int")
     )
