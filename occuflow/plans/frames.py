@@ -156,7 +156,7 @@ def feed_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = F.create_map(*[x for t, f in FEED_OF_TOPIC.items() for x in (F.lit(t), F.lit(f))])
     received = (
         r.join(registered_rooms(rooms), ["site_id", "room_id"], "left_semi")
-        .select("site_id", feed.getItem(F.col("topic")).alias("feed"), hour.alias("hour"), "timestamp", "room_id")
+        .select("site_id", feed[F.col("topic")].alias("feed"), hour.alias("hour"), "timestamp", "room_id")
         .distinct()
         .groupBy("site_id", "feed", "hour")
         .agg(F.count("*").alias("received"))
