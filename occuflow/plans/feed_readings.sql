@@ -1,6 +1,6 @@
 -- Readings of the four feeds, one row per reading: site_id, timestamp,
--- room_id, feed (topic), usable (no null or NaN measure), measures, the
--- message's partition, offset and append time, and element_no. Bare NaN
+-- room_id, feed (topic), usable (no null or NaN measure), the measures of its
+-- feed, the message's partition, offset and append time, and element_no. Bare NaN
 -- numbers are rewritten to a marker string so the JSON parser accepts them.
 WITH keyed AS (
     SELECT m.topic, m."partition", m."offset", m."timestamp" AS msg_ts, s.site_id,
@@ -106,6 +106,16 @@ WITH keyed AS (
            END AS usable
     FROM vals
 )
-SELECT topic, "partition", "offset", msg_ts, site_id, element_no, room_id, "timestamp", usable
+SELECT topic, "partition", "offset", msg_ts, site_id, element_no, room_id, "timestamp", usable,
+       CASE WHEN topic = 'carbonsense' THEN
+           CASE WHEN s_c = '__nan__' THEN 'NaN'::DOUBLE ELSE TRY_CAST(s_c AS DOUBLE) END END AS co2,
+       CASE WHEN topic = 'moisturemate' THEN
+           CASE WHEN s_h = '__nan__' THEN 'NaN'::DOUBLE ELSE TRY_CAST(s_h AS DOUBLE) END END AS humidity,
+       CASE WHEN topic = 'moisturemate' THEN
+           CASE WHEN s_r = '__nan__' THEN 'NaN'::DOUBLE ELSE TRY_CAST(s_r AS DOUBLE) END END AS humidity_ratio,
+       CASE WHEN topic = 'luxmeter' THEN
+           CASE WHEN s_l = '__nan__' THEN 'NaN'::DOUBLE ELSE TRY_CAST(s_l AS DOUBLE) END END AS light_level,
+       CASE WHEN topic = 'smart_thermo' THEN
+           CASE WHEN s_t = '__nan__' THEN 'NaN'::DOUBLE ELSE TRY_CAST(s_t AS DOUBLE) END END AS temperature_f
 FROM typed
 WHERE shape_ok
