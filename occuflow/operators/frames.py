@@ -16,7 +16,7 @@ handful of readings (one per feed plus resends), never a whole site.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from occuflow.functions.units import fahrenheit_to_celsius
@@ -140,7 +140,8 @@ def joined_rows(cells: DataFrame) -> DataFrame:
         .withColumn("l", F.explode(f"{LIGHT_TOPIC}_rows"))
         .withColumn("t", F.explode(f"{THERMO_TOPIC}_rows"))
         .select(
-            *[c for c in cells.columns if not c.endswith("_rows")],
+            *FRAME_KEY,
+            "room_id",
             fahrenheit_to_celsius(F.col("t.temperature_f")).alias("temperature"),
             F.col("h.humidity").alias("humidity"),
             F.col("l.light_level").alias("light_level"),
@@ -157,11 +158,35 @@ def sensor_join(readings: DataFrame) -> DataFrame:
     )
 
 
+def judged_cells(cells: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Room cells annotated with their frame's gate counts, in the same pass.
+
+    The frame-level sums run as a window on the (site_id, timestamp)
+    partitioning that ``room_cells`` already has, so no second exchange or
+    second scan is needed to filter cells by their frame's verdict.
+    """
+    frame = Window.partitionBy(*FRAME_KEY)
+    m = room_metrics(cells)
+    m = (
+        m.withColumn("joined_rows", F.sum("room_joined").over(frame))
+        .withColumn("room_count", F.count(F.when(F.col("room_joined") > 0, True)).over(frame))
+        .withColumn("null_rows", F.sum("room_null").over(frame))
+        .join(sizes, "site_id", "left")
+        .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("int"))
+    )
+    return m.withColumn(
+        "accepted",
+        (F.col("n") > 0)
+        & (F.col("joined_rows") == F.col("n"))
+        & (F.col("room_count") == F.col("n"))
+        & (F.col("null_rows") == 0),
+    )
+
+
 def accepted_rows(readings: DataFrame, rooms: DataFrame) -> DataFrame:
     """The joined rows of every accepted frame, in frame-row column order."""
-    cells = room_cells(readings)
-    accepted = frame_metrics(cells, site_frame_sizes(rooms)).where("accepted").select(*FRAME_KEY)
-    return joined_rows(cells.join(accepted, list(FRAME_KEY), "left_semi")).select(
+    cells = judged_cells(room_cells(readings), site_frame_sizes(rooms))
+    return joined_rows(cells.where("accepted")).select(
         "site_id", "timestamp", "room_id", "temperature", "humidity", "light_level", "co2", "humidity_ratio"
     )
 

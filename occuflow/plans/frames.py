@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from occuflow.operators import decode, encode, frames
-from occuflow.plans.inputs import decoded_log, readings
+from occuflow.plans.inputs import decoded_log, readings, readings_once
 from occuflow.session import run_folder
 from occuflow.sources import tables
 from occuflow.schemas import FEED_OF_TOPIC
@@ -142,7 +142,7 @@ def feed_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     expected = n x the frame minutes of the hour; received = distinct
     (minute, registered room) readings of the feed in that hour.
     """
-    r = readings(spark, tables_dir)
+    r = readings_once(spark, tables_dir)
     rooms = tables.rooms(spark, tables_dir)
     hour = F.date_trunc("hour", "timestamp")
     minutes = (

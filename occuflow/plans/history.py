@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from occuflow.operators import decode, history
-from occuflow.plans.inputs import decoded_log, readings
+from occuflow.plans.inputs import decoded_log, readings, readings_once
 from occuflow.session import run_folder
 from occuflow.sources import tables
 
@@ -44,6 +44,6 @@ def room_latest_readings(spark: SparkSession, tables_dir: str, table: str | None
 
 def silent_rooms(spark: SparkSession, tables_dir: str, quiet_minutes: int = 15) -> DataFrame:
     """Registered rooms of reporting sites that stopped sending usable readings."""
-    r = readings(spark, tables_dir)
+    r = readings_once(spark, tables_dir)
     rooms = tables.rooms(spark, tables_dir)
     return history.silent_rooms(history.room_latest_readings(r, rooms), r, rooms, quiet_minutes)

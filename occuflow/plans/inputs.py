@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from occuflow.operators.decode import decode_messages, feed_readings
-from occuflow.session import use_utc
+from occuflow.session import shared_root, use_utc
 from occuflow.sources import tables
 
 
@@ -33,3 +33,19 @@ def decoded_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four feeds' readings in one long table (kept thermostat arrays only)."""
     return feed_readings(decoded_log(spark, tables_dir), tables.rooms(spark, tables_dir))
+
+
+def decoded_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decoded log without raw payloads, checkpointed to the shared checkpoint folder.
+
+    For jobs that read the decoded log in several branches: the log is parsed
+    once and the branches read the checkpoint, which also cuts the lineage.
+    """
+    shared_root(spark)
+    return decoded_log(spark, tables_dir).drop("payload").checkpoint(eager=True)
+
+
+def readings_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed readings, checkpointed once for jobs that read them in several branches."""
+    shared_root(spark)
+    return readings(spark, tables_dir).checkpoint(eager=True)

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occuflow.operators import encode, history, scoring
-from occuflow.plans.frames import (
-    accepted_frame_rows,
-    frame_acceptance_by_site_day,
-    transform_frames,
-)
-from occuflow.plans.inputs import decoded_log
+from occuflow.operators import frames as frames_ops
+from occuflow.operators.decode import feed_readings
+from occuflow.plans.frames import accepted_frame_rows, transform_frames
+from occuflow.plans.inputs import decoded_once
+from occuflow.sources.tables import site_frame_sizes
 from occuflow.schemas import PREDICTION_COLUMNS, PREDICTION_TOPIC
 from occuflow.session import run_folder
 from occuflow.sources import store, tables, topic_log
@@ -221,23 +220,25 @@ def site_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per site and day: frames, acceptance, occupancy, CO2 and quarantined messages.
 
     Quarantined messages count on the UTC date of their arrival in the log,
-    for the site whose gateway code is their key.
+    for the site whose gateway code is their key. The log is decoded once and
+    checkpointed; frames, predictions and quarantine counts read it.
     """
-    acc = frame_acceptance_by_site_day(spark, tables_dir).select(
-        "site_id", "reading_date", "frames", "accepted"
+    decoded = decoded_once(spark, tables_dir)
+    rooms = tables.rooms(spark, tables_dir)
+    r = feed_readings(decoded, rooms)
+    cells = frames_ops.judged_cells(frames_ops.room_cells(r), site_frame_sizes(rooms))
+    frame_rows = cells.select("site_id", "timestamp", "accepted").distinct()
+    acc = frame_rows.groupBy("site_id", F.to_date("timestamp").alias("reading_date")).agg(
+        F.count("*").alias("frames"), F.count_if("accepted").alias("accepted")
     )
-    occ = (
-        predictions(spark, tables_dir)
-        .groupBy("site_id", F.to_date("timestamp").alias("reading_date"))
-        .agg(
-            F.count("*").alias("scored_rows"),
-            F.count_if(F.col("occupancy") == 1).alias("occupied_rows"),
-            F.avg("co2").alias("avg_co2"),
-        )
+    scored = scoring.score_standin(frames_ops.joined_rows(cells.where("accepted")))
+    occ = scored.groupBy("site_id", F.to_date("timestamp").alias("reading_date")).agg(
+        F.count("*").alias("scored_rows"),
+        F.count_if(F.col("occupancy") == 1).alias("occupied_rows"),
+        F.avg("co2").alias("avg_co2"),
     )
     quarantined = (
-        decoded_log(spark, tables_dir)
-        .where(F.col("reason").isNotNull() & F.col("site_id").isNotNull())
+        decoded.where(F.col("reason").isNotNull() & F.col("site_id").isNotNull())
         .groupBy("site_id", F.to_date("msg_ts").alias("reading_date"))
         .agg(F.count("*").alias("quarantined"))
     )

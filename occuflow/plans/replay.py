@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from occuflow.operators import replay
 from occuflow.operators.decode import valid_messages
 from occuflow.plans.inputs import decoded_log
+from occuflow.session import shared_root
 from occuflow.sources import tables
 
 
@@ -21,5 +22,11 @@ def count_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrival_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gate counts of the k-th batch frames, joined within each batch on (timestamp, room)."""
-    return replay.arrival_alignment(_batched(spark, tables_dir), tables.rooms(spark, tables_dir))
+    """Gate counts of the k-th batch frames, joined within each batch on (timestamp, room).
+
+    The batches are checkpointed once, since both the reached-batch test and
+    the join read them.
+    """
+    shared_root(spark)
+    batched = _batched(spark, tables_dir).checkpoint(eager=True)
+    return replay.arrival_alignment(batched, tables.rooms(spark, tables_dir))
