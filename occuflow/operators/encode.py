@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from occuflow.functions.wire import format_wire_ts
 
 
+def bare_non_finite(text: Column, fields: tuple[str, ...]) -> Column:
+    """Write NaN and infinities of numeric ``fields`` as bare JSON tokens.
+
+    Spark's JSON writer quotes non-finite doubles (``"NaN"``); the sensor
+    wire format carries them as bare ``NaN``, as Python's JSON writer does.
+    """
+    names = "|".join(fields)
+    return F.regexp_replace(text, f'"({names})":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+
+
 def frame_encode(rows: DataFrame) -> DataFrame:
     """One JSON array message per frame (site_id, timestamp), elements ordered by room_id.
 
@@ -62,10 +72,11 @@ def prediction_value(rows: DataFrame) -> Column:
 
 def light_value(room_id: Column, ts: Column, light_level: Column) -> Column:
     """A luxmeter message ``{room: {"timestamp": text, "light_level": number}}``."""
-    return F.to_json(
+    text = F.to_json(
         F.create_map(
             room_id,
             F.struct(format_wire_ts(ts).alias("timestamp"), light_level.alias("light_level")),
         ),
         {"ignoreNullFields": "false"},
     )
+    return bare_non_finite(text, ("light_level",))

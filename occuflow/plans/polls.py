@@ -61,8 +61,9 @@ def classify_polls(polls: DataFrame) -> DataFrame:
         "status",
         F.when(reached, F.col("last_ts")).alias("timestamp"),
         F.when(reached, F.col("last_level")).alias("light_level"),
+        # A fresh poll whose body names no room cannot be keyed; it carries no message.
         F.when(
-            F.col("status") == "fresh",
+            (F.col("status") == "fresh") & F.col("body_room").isNotNull(),
             encode.light_value(F.col("body_room"), F.col("last_ts"), F.col("last_level")),
         ).alias("value"),
     )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from occuflow.operators import decode
+from occuflow.operators import decode, encode
 from occuflow.plans.inputs import decoded_log
 from occuflow.schemas import CO2_TOPIC, HUMIDITY_TOPIC, LIGHT_TOPIC, THERMO_TOPIC
 from occuflow.session import run_folder
@@ -68,7 +68,9 @@ def thermo_messages(files: DataFrame) -> DataFrame:
             )
         ).alias("lines")
     )
-    body = F.to_json(F.transform(F.coalesce("lines", F.array()), lambda x: x.getField("e")))
+    body = encode.bare_non_finite(
+        F.to_json(F.transform(F.coalesce("lines", F.array()), lambda x: x.getField("e"))), ("temperature",)
+    )
     return (
         files.join(elements, "path", "left")
         .select(
@@ -116,7 +118,7 @@ def missing_thermo_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _normalised(temp: str) -> F.Column:
+def _normalised(temp: str) -> Column:
     """Temperature with NaN folded into null: both mean the value is missing."""
     return F.when(~F.isnan(F.col(temp)), F.col(temp))
 

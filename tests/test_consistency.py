@@ -46,3 +46,22 @@ def test_backfill_replaces_only_chosen_dates(spark, small_tables, tmp_path):
     dates = sorted({str(r[-1]) for r in rows})
     again = occupancy.prediction_backfill_job(spark, small_tables, dates=dates[:1], store_path=store)
     assert sorted(tuple(r) for r in again.collect()) == rows
+
+
+def test_backfill_leaves_other_dates_untouched(spark, small_tables, tmp_path):
+    import datetime as dt
+
+    from occuflow.sources import store as store_io
+
+    store = str(tmp_path / "store")
+    # A made-up prediction on another date, already in the store.
+    other = spark.createDataFrame(
+        [(99, dt.datetime(2020, 1, 1, 12, 0), "attic", 20.0, 30.0, 100.0, 500.0, 0.004, 0)],
+        store_io.STORE_SCHEMA.rsplit(",", 1)[0],
+    )
+    store_io.replace_dates(other, store)
+    out = occupancy.prediction_backfill_job(spark, small_tables, store_path=store)
+    kept = out.where(F.col("site_id") == 99).collect()
+    assert len(kept) == 1 and kept[0]["room_id"] == "attic"
+    fresh = occupancy.predictions(spark, small_tables).count()
+    assert out.count() == fresh + 1
