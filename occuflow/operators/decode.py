@@ -68,13 +68,6 @@ def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(packed)))
 
 
-def _flat_check(obj: Column, ts: Column, room: Column, measures: tuple[str, ...]) -> Column:
-    ok = obj.isNotNull() & ts.isNotNull() & room.isNotNull()
-    for m in measures:
-        ok = ok & number_member_ok(obj, m)
-    return ok
-
-
 def _thermo_element_ok(e: Column) -> Column:
     return (
         e.isNotNull()
@@ -125,19 +118,38 @@ def decode_messages(messages: DataFrame, sites: DataFrame) -> DataFrame:
         fobj=F.when(is_light, json_object(first.getField("value"))).otherwise(F.col("obj")),
         froom=F.when(is_light, first.getField("key")).otherwise(F.col("obj").getItem("room_id")),
     )
-    # 3. Check the shape and build the readings.
-    fobj, froom = F.col("fobj"), F.col("froom")
-    ts_text = fobj.getItem("timestamp")
-    ts = parse_wire_ts(ts_text)
+    # 3. Read the timestamp and measures once per message.
+    fobj = F.col("fobj")
+    is_thermo = topic == THERMO_TOPIC
+    values = _once(
+        flat,
+        [*base, "obj", "arr", "fobj", "froom"],
+        ts=parse_wire_ts(fobj.getItem("timestamp")),
+        v1=json_number(
+            F.when(topic == CO2_TOPIC, fobj.getItem("co2"))
+            .when(topic == HUMIDITY_TOPIC, fobj.getItem("humidity"))
+            .when(is_light, fobj.getItem("light_level"))
+        ),
+        v2=F.when(topic == HUMIDITY_TOPIC, json_number(fobj.getItem("humidity_ratio"))),
+    )
+    # 4. Check the shape and build the readings.
+    froom, ts, v1, v2 = F.col("froom"), F.col("ts"), F.col("v1"), F.col("v2")
     arr = F.col("arr")
+
+    def member_ok(name: str, value: Column, required: bool = True) -> Column:
+        raw = fobj.getItem(name)
+        typed = raw.isNull() | value.isNotNull()
+        return (F.map_contains_key(fobj, name) & typed) if required else typed
+
+    flat_ok = fobj.isNotNull() & ts.isNotNull() & froom.isNotNull()
     shape_ok = (
-        F.when(topic == CO2_TOPIC, _flat_check(fobj, ts, froom, ("co2",)))
-        .when(topic == HUMIDITY_TOPIC, _flat_check(fobj, ts, froom, ("humidity", "humidity_ratio")))
+        F.when(topic == CO2_TOPIC, flat_ok & member_ok("co2", v1))
         .when(
-            is_light,
-            fobj.isNotNull() & ts.isNotNull() & number_member_ok(fobj, "light_level", required=False),
+            topic == HUMIDITY_TOPIC,
+            flat_ok & member_ok("humidity", v1) & member_ok("humidity_ratio", v2),
         )
-        .when(topic == THERMO_TOPIC, arr.isNotNull() & F.forall(arr, _thermo_element_ok))
+        .when(is_light, flat_ok & member_ok("light_level", v1, required=False))
+        .when(is_thermo, arr.isNotNull() & F.forall(arr, _thermo_element_ok))
         .otherwise(F.lit(False))
     )
     flat_reading = F.array(
@@ -145,12 +157,10 @@ def decode_messages(messages: DataFrame, sites: DataFrame) -> DataFrame:
             F.lit(0),
             ts,
             froom,
-            co2=F.when(topic == CO2_TOPIC, json_number(fobj.getItem("co2"))),
-            humidity=F.when(topic == HUMIDITY_TOPIC, json_number(fobj.getItem("humidity"))),
-            humidity_ratio=F.when(
-                topic == HUMIDITY_TOPIC, json_number(fobj.getItem("humidity_ratio"))
-            ),
-            light_level=F.when(is_light, json_number(fobj.getItem("light_level"))),
+            co2=F.when(topic == CO2_TOPIC, v1),
+            humidity=F.when(topic == HUMIDITY_TOPIC, v1),
+            humidity_ratio=v2,
+            light_level=F.when(is_light, v1),
         )
     )
     thermo_readings_ = F.transform(
@@ -178,8 +188,8 @@ def decode_messages(messages: DataFrame, sites: DataFrame) -> DataFrame:
         .when(is_json_text, F.lit("bad_shape"))
         .otherwise(F.lit("bad_json"))
     )
-    readings = F.when(topic == THERMO_TOPIC, thermo_readings_).otherwise(flat_reading)
-    judged = _once(flat, base, reason=reason, readings=readings)
+    readings = F.when(is_thermo, thermo_readings_).otherwise(flat_reading)
+    judged = _once(values, base, reason=reason, readings=readings)
     return judged.withColumn(
         "readings",
         F.when(F.col("reason").isNull(), F.col("readings")).cast(READINGS_DDL),
