@@ -16,17 +16,22 @@ def lux_history(light: DataFrame, rooms: DataFrame, n: int = 15) -> DataFrame:
     """Each registered room's ``n`` most recent light points, oldest first.
 
     Resends of one timestamp collapse to the reading with the highest offset.
-    The top-n filter on ``row_number`` lets Spark keep only n rows per room in
-    each task before the shuffle (window group limit).
+    The n newest distinct timestamps are picked with ``dense_rank`` first, so
+    Spark keeps only those rows in every task before the single shuffle by
+    room (window group limit); the resend collapse and the list then run on
+    that partitioning without another exchange.
     """
-    points = (
-        light.join(registered_rooms(rooms), ["site_id", "room_id"], "left_semi")
-        .groupBy("site_id", "room_id", "timestamp")
-        .agg(F.max_by("light_level", F.struct("offset", "partition")).alias("light_level"))
+    by_room = ["site_id", "room_id"]
+    newest = Window.partitionBy(*by_room).orderBy(F.col("timestamp").desc())
+    recent = (
+        light.join(registered_rooms(rooms), by_room, "left_semi")
+        .withColumn("_rank", F.dense_rank().over(newest))
+        .where(F.col("_rank") <= n)
     )
-    newest = Window.partitionBy("site_id", "room_id").orderBy(F.col("timestamp").desc())
-    top = points.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= n)
-    return top.groupBy("site_id", "room_id").agg(
+    points = recent.groupBy(*by_room, "timestamp").agg(
+        F.max_by("light_level", F.struct("offset", "partition")).alias("light_level")
+    )
+    return points.groupBy(*by_room).agg(
         F.sort_array(F.collect_list(F.struct("timestamp", "light_level"))).alias("measurements")
     )
 

@@ -37,7 +37,7 @@ def stage_log(spark: SparkSession, tables_dir: str, folder: str) -> dict[str, Da
     """
     staged = decode.staged_log(decoded_log(spark, tables_dir), tables.rooms(spark, tables_dir))
     path = f"{folder}/staged_log"
-    staged.write.mode("overwrite").partitionBy("kind").parquet(path)
+    staged.write.partitionBy("kind").parquet(path)
     back = spark.read.parquet(path)
     return {k: back.where(F.col("kind") == k).drop("kind") for k in ("reading", "quarantine", "dropped")}
 
@@ -48,20 +48,20 @@ def transform_frames(spark: SparkSession, tables_dir: str, folder: str) -> dict[
     Every output is a table under ``folder``; the returned frames read them back.
     """
     staged = stage_log(spark, tables_dir, folder)
-    decode.quarantine_columns(staged["quarantine"]).write.mode("overwrite").parquet(
+    decode.quarantine_columns(staged["quarantine"]).write.parquet(
         f"{folder}/quarantine"
     )
     rooms = tables.rooms(spark, tables_dir)
     cells = frames.room_cells(staged["reading"])
     metrics = frames.frame_metrics(cells, site_frame_sizes(rooms))
-    metrics.write.mode("overwrite").parquet(f"{folder}/frame_metrics")
+    metrics.write.parquet(f"{folder}/frame_metrics")
     metrics = spark.read.parquet(f"{folder}/frame_metrics")
-    frames.rejection_report(metrics).write.mode("overwrite").parquet(f"{folder}/rejection_report")
+    frames.rejection_report(metrics).write.parquet(f"{folder}/rejection_report")
     accepted = metrics.where("accepted").select(*frames.FRAME_KEY)
     rows = frames.joined_rows(cells.join(accepted, list(frames.FRAME_KEY), "left_semi")).select(
         "site_id", "timestamp", "room_id", "temperature", "humidity", "light_level", "co2", "humidity_ratio"
     )
-    rows.write.mode("overwrite").parquet(f"{folder}/frames")
+    rows.write.parquet(f"{folder}/frames")
     return {
         "frames": spark.read.parquet(f"{folder}/frames"),
         "rejection_report": spark.read.parquet(f"{folder}/rejection_report"),

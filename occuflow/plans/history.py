@@ -31,15 +31,15 @@ def room_latest_readings(spark: SparkSession, tables_dir: str, table: str | None
 
     The merge keeps, per room and measure group, the reading with the greatest
     (timestamp, offset) of the table and the new input, so late data never
-    overwrites newer values. The table is replaced by the merged state.
+    overwrites newer values. The merged state is written as a new version.
     """
-    from occuflow.streaming.latest_state import upsert_latest_state
+    from occuflow.streaming.latest_state import read_latest_state, upsert_latest_state
 
     table = table or f"{run_folder(spark, 'room_latest_readings')}/latest_state"
     r = readings(spark, tables_dir)
     rooms = tables.rooms(spark, tables_dir)
     upsert_latest_state(history.latest_state_structs(r, rooms), table)
-    return history.latest_state_columns(spark.read.parquet(table))
+    return history.latest_state_columns(read_latest_state(spark, table))
 
 
 def silent_rooms(spark: SparkSession, tables_dir: str, quiet_minutes: int = 15) -> DataFrame:

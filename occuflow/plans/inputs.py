@@ -22,6 +22,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+__all__ = ["spread", "decoded_log", "readings", "decoded_once", "readings_once"]
+
+
 def decoded_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic-log message decoded or given a quarantine reason."""
     use_utc(spark)

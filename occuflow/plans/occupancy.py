@@ -15,7 +15,9 @@ from occuflow.plans.inputs import decoded_once
 from occuflow.sources.tables import site_frame_sizes
 from occuflow.schemas import PREDICTION_COLUMNS, PREDICTION_TOPIC
 from occuflow.session import run_folder
-from occuflow.sources import store, tables, topic_log
+from occuflow.sources import store, tables, topic_log, versioned
+
+LIVE_VIEW_SCHEMA = store.STORE_SCHEMA.rsplit(",", 1)[0] + ", is_occupied boolean"
 
 FRAME_ELEMENT = (
     "array<struct<timestamp:string,room_id:string,temperature:double,humidity:double,"
@@ -159,12 +161,13 @@ def audit_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_view_job(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
     """The live dashboard table: each site's latest accepted frame with an occupied flag.
 
-    The snapshot table at ``snapshot`` is replaced on each refresh.
+    Each refresh writes a new version of the snapshot table at ``snapshot``,
+    which replaces the previous one for readers.
     """
     snapshot = snapshot or f"{run_folder(spark, 'live_view_job')}/snapshot"
     view = history.latest_frame_rows(predictions(spark, tables_dir))
-    view.write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot)
+    versioned.write_version(view, snapshot)
+    return versioned.read_snapshot(spark, snapshot, LIVE_VIEW_SCHEMA)
 
 
 def prediction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

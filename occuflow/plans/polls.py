@@ -73,9 +73,9 @@ def lux_ingest_job(spark: SparkSession, tables_dir: str, folder: str | None = No
     """Classify every poll; publish fresh readings to the luxmeter topic, keep the rest as rejects."""
     folder = folder or run_folder(spark, "lux_ingest_job")
     polls = classify_polls(tables.read_table(spark, tables_dir, "light_polls"))
-    polls.write.mode("overwrite").parquet(f"{folder}/polls")
+    polls.write.parquet(f"{folder}/polls")
     polls = spark.read.parquet(f"{folder}/polls")
-    polls.where(F.col("status") != "fresh").write.mode("overwrite").parquet(f"{folder}/rejects")
+    polls.where(F.col("status") != "fresh").write.parquet(f"{folder}/rejects")
     codes = tables.sites(spark, tables_dir).select("site_id", "site_code")
     fresh = polls.where(F.col("status") == "fresh").join(codes, "site_id", "left")
     topic_log.publish(fresh, LIGHT_TOPIC, f"{folder}/log", F.col("site_code"), F.col("value"))

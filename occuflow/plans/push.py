@@ -65,11 +65,9 @@ def push_ingest_job(spark: SparkSession, tables_dir: str, folder: str | None = N
     """Accepted push records as topic messages; rejected requests go to a reject table."""
     folder = folder or run_folder(spark, "push_ingest_job")
     unwrapped = unwrap_requests(tables.read_table(spark, tables_dir, "push_requests"))
-    unwrapped.write.mode("overwrite").parquet(f"{folder}/requests")
+    unwrapped.write.parquet(f"{folder}/requests")
     unwrapped = spark.read.parquet(f"{folder}/requests")
-    unwrapped.where(F.col("reason").isNotNull()).select("request_id", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{folder}/rejects")
+    unwrapped.where(F.col("reason").isNotNull()).select("request_id", "reason").write.parquet(f"{folder}/rejects")
     recs = push_records(unwrapped)
     topic_log.publish(recs, F.col("topic"), f"{folder}/log", F.col("key"), F.col("value"))
     return recs.select("request_id", "record_no", "topic", "key", "value")

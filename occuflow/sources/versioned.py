@@ -1,0 +1,110 @@
+"""Append-only versioned tables: replace data without deleting files.
+
+Each write adds a new ``version=<stamp>`` folder under the table; nothing is
+ever removed. Readers choose what is current from the versions present:
+
+- a snapshot table is its newest version;
+- a partitioned table (for example by reading date) takes, for every
+  partition value, the newest version that wrote that value, so a write
+  replaces exactly the partitions it contains and leaves the others alone.
+
+Version stamps sort by time of writing. A failed write leaves a version
+folder without Spark's ``_SUCCESS`` marker, which readers ignore, so a job
+restarted after losing executors simply writes a newer version.
+"""
+
+from __future__ import annotations
+
+import re
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"/version=([0-9a-f-]+)/")
+
+
+def new_version() -> str:
+    """A version stamp that sorts after every earlier one written by this clock."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new version of ``table``; returns the version stamp."""
+    version = new_version()
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table.rstrip('/')}/version={version}")
+    return version
+
+
+def _files(spark: SparkSession, table: str, schema: str) -> list[str]:
+    try:
+        return spark.read.schema(schema).parquet(table).inputFiles()
+    except AnalysisException:
+        return []
+
+
+def _committed(spark: SparkSession, table: str, versions: set[str]) -> set[str]:
+    """Versions whose write finished (their folder holds a ``_SUCCESS`` marker)."""
+    done = set()
+    for v in versions:
+        try:
+            spark.read.text(f"{table.rstrip('/')}/version={v}/_SUCCESS")
+            done.add(v)
+        except AnalysisException:
+            continue
+    return done
+
+
+def read_snapshot(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The newest committed version of a snapshot table (empty when there is none)."""
+    files = _files(spark, table, schema)
+    versions = {m.group(1) for f in files if (m := _VERSION.search(f))}
+    committed = sorted(_committed(spark, table, versions))
+    if not committed:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/version={committed[-1]}")
+
+
+def read_partitioned(spark: SparkSession, table: str, schema: str, partition: str) -> DataFrame:
+    """Per value of ``partition``, the rows of the newest committed version that wrote it.
+
+    ``schema`` includes the partition column. Only file paths are listed on
+    the driver; the rows are read by the executors.
+    """
+    files = _files(spark, table, schema)
+    part = re.compile(rf"/version=([0-9a-f-]+)/{re.escape(partition)}=([^/]+)/")
+    found: dict[str, set[str]] = {}
+    for f in files:
+        m = part.search(f)
+        if m:
+            found.setdefault(m.group(2), set()).add(m.group(1))
+    committed = _committed(spark, table, {v for vs in found.values() for v in vs})
+    chosen = []
+    for value, versions in sorted(found.items()):
+        ok = sorted(versions & committed)
+        if ok:
+            chosen.append(f"{table.rstrip('/')}/version={ok[-1]}/{partition}={value}")
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return _union_versions(spark, table, schema, chosen)
+
+
+def _union_versions(spark: SparkSession, table: str, schema: str, chosen: list[str]) -> DataFrame:
+    """Read chosen partition folders that belong to several versions."""
+    by_version: dict[str, list[str]] = {}
+    for path in chosen:
+        version = path.split("/version=")[1].split("/")[0]
+        by_version.setdefault(version, []).append(path)
+    frames = [
+        spark.read.schema(schema).option("basePath", f"{table.rstrip('/')}/version={v}").parquet(*paths)
+        for v, paths in sorted(by_version.items())
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

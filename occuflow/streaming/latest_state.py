@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from occuflow.operators import history
-from occuflow.session import shared_root
+from occuflow.sources import versioned
 
 
-def _read_state(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(history.LATEST_STATE_SCHEMA).parquet(table)
-    except AnalysisException:
-        return None
+def read_latest_state(spark: SparkSession, table: str) -> DataFrame:
+    """The current per-room latest-state structs (empty when the table is new)."""
+    return versioned.read_snapshot(spark, table, history.LATEST_STATE_SCHEMA)
 
 
 def upsert_latest_state(updates: DataFrame, table: str) -> None:
     """Merge per-room latest-state structs into the table at ``table``.
 
-    The merged state is checkpointed to the shared checkpoint folder first,
-    so replacing the table never reads the files it is overwriting.
+    The merge keeps, per room and measure group, the greater (timestamp,
+    offset) of the current state and the update, and is written as a new
+    version of the table; older versions stay as they are.
     """
     spark = updates.sparkSession
-    shared_root(spark)
-    current = _read_state(spark, table)
-    merged = updates if current is None else current.unionByName(updates)
-    state = history.merge_latest_state(merged).checkpoint(eager=True)
-    state.write.mode("overwrite").parquet(table)
+    merged = history.merge_latest_state(read_latest_state(spark, table).unionByName(updates))
+    versioned.write_version(merged, table)
