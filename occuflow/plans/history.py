@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from occuflow.operators import decode, history
 from occuflow.plans.inputs import decoded_log, readings, readings_once
-from occuflow.session import run_folder
+from occuflow.session import materialize, run_folder
 from occuflow.sources import tables
 
 
@@ -17,8 +17,12 @@ def lux_history(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
 
 
 def retain_recent_minutes(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
-    """Each site's recorded minutes ranked newest first; the last ``n`` are kept."""
-    return history.retain_recent_minutes(readings(spark, tables_dir), n)
+    """Each site's recorded minutes ranked newest first; the last ``n`` are kept.
+
+    The distinct minutes are written once: ranking reads them twice.
+    """
+    minutes = materialize(readings(spark, tables_dir).select("site_id", "timestamp").distinct(), "minutes")
+    return history.retain_recent_minutes(minutes, n)
 
 
 def latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from occuflow.operators.decode import decode_messages, feed_readings
-from occuflow.session import shared_root, use_utc
+from occuflow.session import materialize, use_utc
 from occuflow.sources import tables
 
 
@@ -39,16 +39,14 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decoded_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The decoded log without raw payloads, checkpointed to the shared checkpoint folder.
+    """The decoded log without raw payloads, written once to the shared folder.
 
     For jobs that read the decoded log in several branches: the log is parsed
-    once and the branches read the checkpoint, which also cuts the lineage.
+    once and the branches read the written table, which also cuts the lineage.
     """
-    shared_root(spark)
-    return decoded_log(spark, tables_dir).drop("payload").checkpoint(eager=True)
+    return materialize(decoded_log(spark, tables_dir).drop("payload"), "decoded_log")
 
 
 def readings_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed readings, checkpointed once for jobs that read them in several branches."""
-    shared_root(spark)
-    return readings(spark, tables_dir).checkpoint(eager=True)
+    """The feed readings, written once for jobs that read them in several branches."""
+    return materialize(readings(spark, tables_dir), "readings")

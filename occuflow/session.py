@@ -40,3 +40,16 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/occuflow/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a table in a new folder under the shared root and read it back.
+
+    Used where a job reads an expensive intermediate more than once: the
+    intermediate is computed a single time, its lineage is cut, and the table
+    survives the loss of the executors that wrote it.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
