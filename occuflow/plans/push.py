@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occuflow.functions.wire import json_object
-from occuflow.operators import decode
+from occuflow.operators import decode, encode
 from occuflow.plans.inputs import decoded_log
 from occuflow.schemas import CO2_TOPIC, HUMIDITY_TOPIC, PUSH_CONTENT_TYPE
 from occuflow.session import run_folder
 from occuflow.sources import tables, topic_log
 
 
+# Numeric members of the sensor payloads.
+MEASURE_FIELDS = ("co2", "humidity", "humidity_ratio", "light_level", "temperature")
+
+
 def unwrap_requests(requests: DataFrame) -> DataFrame:
     """Push requests with their verdict and, when accepted, their records.
 
@@ -57,7 +61,8 @@ def push_records(unwrapped: DataFrame) -> DataFrame:
         "received_at",
         "topic",
         F.col("r.key").alias("key"),
-        F.col("r.value").alias("value"),
+        # Re-serialising the record quotes NaN measures; they stay bare numbers on the wire.
+        encode.bare_non_finite(F.col("r.value"), MEASURE_FIELDS).alias("value"),
     )
 
 
