@@ -25,3 +25,9 @@ def test_scan_prunes_columns(spark, small_tables):
     sites_scans = [line for line in plan.splitlines() if "sites.parquet" in line or "ReadSchema" in line]
     assert all("display_name" not in line for line in sites_scans)
     assert os.path.basename(small_tables) == "sf0.001"
+
+
+def test_accepted_rows_scan_the_log_once(spark, small_tables):
+    plan = _plan(occupancy.predictions(spark, small_tables))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "sensor_messages" in line]
+    assert len(scans) == 1
