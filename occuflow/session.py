@@ -7,7 +7,6 @@ under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,21 +19,13 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for tables that jobs write: ``spark.checkpoint.dir``.
 
-    On a cluster the setting must be present: a machine-local folder would
-    vanish with the executor that wrote it. In local mode, where the driver is
-    the only machine, an unset value is replaced by a fresh private folder.
+    Where it is unset, the SQL warehouse folder serves, which the driver and
+    all executors of a session share as well.
     """
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="occuflow-")
-        sc.setCheckpointDir(root)
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
