@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from occuflow.llm import archive, token_counts
+from occuflow.llm import archive, near_duplicates, token_counts, vector_search
 from occuflow.session import run_folder
 from occuflow.sources.tables import read_table
 
@@ -37,3 +37,23 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         token_counts.n_tokens(F.col("text"), _tokenizer("piece_bpe_32k.model")).alias("n_tokens"),
     ).withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors most similar to each vector whose id is divisible by 50.
+
+    Components are taken as floor(256 x), and vectors with a null or
+    non-finite component take no part.
+    """
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    vectors = (
+        read_table(spark, tables_dir, "embeddings")
+        .where(F.forall("embedding", finite))
+        .select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
+    )
+    return vector_search.top_inner_products(vectors, F.col("id") % 50 == 0, k=5)
+
+
+def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles; the smallest id of each is kept."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), n_words=3, percent=85)

@@ -21,10 +21,11 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from occuflow.llm.texts import slices
+
 BLANK = "▁"  # how sentencepiece writes a blank; in a text it means the same
 PRE_TOKEN = re.compile(rf"\n|[ {BLANK}]+[^ {BLANK}\n]*|[^ {BLANK}\n]+")
 REMEMBERED = 500_000  # pre-tokens whose counts a task keeps; past it the memory starts afresh
-BATCH_CHARS = 4_000_000  # texts are split a few million characters at a time
 
 
 class PieceCounter:
@@ -46,7 +47,7 @@ class PieceCounter:
         encoded = self.model.encode(["\n" + p for p in new], num_threads=1)
         self.known.update(zip(new, (len(ids) - self.break_size for ids in encoded)))
 
-    def count(self, texts: list[str | None]) -> np.ndarray:
+    def count(self, texts: list[str]) -> np.ndarray:
         """The number of pieces of each text; null and empty texts have none."""
         frequencies = [Counter(PRE_TOKEN.findall(" " + t) if t else ()) for t in texts]
         self._learn(set().union(*frequencies))
@@ -54,20 +55,6 @@ class PieceCounter:
         return np.array([sum([n * sizes[p] for p, n in own.items()]) for own in frequencies], dtype=np.int64)
 
 
-def slices(texts: pd.Series, chars: int = BATCH_CHARS) -> Iterator[list[str | None]]:
-    """The texts in order, in lists of about ``chars`` characters or one longer text."""
-    held, size = [], 0
-    for text in texts:
-        text = None if text is None or text is pd.NA else text
-        if held and size + len(text or "") > chars:
-            yield held
-            held, size = [], 0
-        held.append(text)
-        size += len(text or "")
-    if held:
-        yield held
-
-
 def vocabulary(tokenizer_dir: str, name: str) -> str:
     """The path of a tokenizer file; it must exist on every worker."""
     return os.path.join(tokenizer_dir, name)
