@@ -10,7 +10,6 @@ pre-token frequencies of the documents and summed.
 
 from __future__ import annotations
 
-import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -55,11 +54,6 @@ class PieceCounter:
         return np.array([sum([n * sizes[p] for p, n in own.items()]) for own in frequencies], dtype=np.int64)
 
 
-def vocabulary(tokenizer_dir: str, name: str) -> str:
-    """The path of a tokenizer file; it must exist on every worker."""
-    return os.path.join(tokenizer_dir, name)
-
-
 def n_tokens(text: Column, model_file: str) -> Column:
     """The number of tokens of each whole text, as the sentencepiece model gives them, without special tokens.
 
