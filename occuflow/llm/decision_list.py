@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,7 +121,9 @@ def learn_decision_list(
     shares = [(i + 0.5) / CUTS for i in range(CUTS)]
     of_bad = known.where("reject").agg(*[F.percentile_approx(c, shares, 1000).alias(c) for c in columns]).first()
     of_all = known.agg(*[F.percentile_approx(c, shares, 1000).alias(c) for c in columns]).first()
-    cuts = {c: sorted({*(of_bad[c] or []), *(of_all[c] or [])}) for c in columns}
+    # Halfway between two seen values, so that a rule leaves room to what lies nearer to the other side.
+    seen = {c: sorted({*(of_bad[c] or []), *(of_all[c] or [])}) for c in columns}
+    cuts = {c: [(low + high) / 2 for low, high in pairwise(seen[c])] or seen[c] for c in columns}
     place = lambda c: F.when(F.col(c).isNull(), -1).otherwise(F.size(F.filter(F.array(*map(F.lit, cuts[c])), lambda t: F.col(c) > t)))
     if not all(cuts.values()):
         return DecisionList()

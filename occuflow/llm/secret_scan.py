@@ -1,7 +1,7 @@
 """Secret scanning: candidate strings, and a random forest that removes false positives.
 
 A candidate is a run of 16 or more characters as keys and tokens have them,
-with a digit in it. Each is described by its length, the transitions between
+with a digit in it or in a known key format. Each is described by its length, the transitions between
 kinds of characters, the share of it that a dictionary knows, the path of its
 document and the words beside it. The forest learns from labelled findings
 which of them are secrets.
@@ -20,10 +20,12 @@ from occuflow.session import materialize
 
 KEY_CHARACTERS = r"[A-Za-z0-9_+/.\-]"
 CANDIDATE = rf"(?<!{KEY_CHARACTERS}){KEY_CHARACTERS}{{16,}}={{0,2}}"
-HAS_CANDIDATE = rf"(?<!{KEY_CHARACTERS})(?={KEY_CHARACTERS}{{16}})[A-Za-z_+/.\-]*[0-9]"
+#: Published formats of access keys, which show what they are without a name beside them.
+KNOWN_FORMATS = r"\b(A[KS]IA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9\-]{10,}|AIza[A-Za-z0-9_\-]{35})\b"
+HAS_CANDIDATE = rf"(?<!{KEY_CHARACTERS})(?={KEY_CHARACTERS}{{16}})[A-Za-z_+/.\-]*[0-9]|{KNOWN_FORMATS}"
 SECRET_NAMES = r"(?i)(token|secret|passw|pwd|credential|api.?key|access.?key|private.?key|auth)"
 EXAMPLE_NAMES = r"(?i)(test|example|sample|dummy|mock|fixture|docs?\b)"
-FEATURES = ["length", "transitions", "digit_share", "dictionary_share", "path_depth", "example_path", "secret_name", "example_name", "assigned", "quoted"]
+FEATURES = ["length", "transitions", "digit_share", "capital_share", "dictionary_share", "path_depth", "example_path", "secret_name", "example_name", "assigned", "quoted"]
 
 
 def secret_candidates(documents: DataFrame, path: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -46,7 +48,7 @@ def secret_candidates(documents: DataFrame, path: Column, id_column: str = "doc_
     values = F.array_distinct(F.regexp_extract_all("at.word", F.lit(CANDIDATE), F.lit(0)))
     return (
         found.withColumn("value", F.explode(values))
-        .where("value rlike '[0-9]'")
+        .where(F.col("value").rlike("[0-9]") | F.col("value").rlike(KNOWN_FORMATS))
         .select(
             "id", "at.place", "value", "path",
             F.concat_ws(" ", "at.second", "at.first", F.expr("substring_index(at.word, value, 1)")).alias("before"),
@@ -76,6 +78,7 @@ def describe(candidates: DataFrame, words: DataFrame) -> DataFrame:
         length.cast("double").alias("length"),
         (runs / length).alias("transitions"),
         (F.regexp_count("value", F.lit("[0-9]")) / length).alias("digit_share"),
+        (F.regexp_count("value", F.lit("[A-Z]")) / length).alias("capital_share"),
         (F.coalesce("known", F.lit(0)) / length).alias("dictionary_share"),
         F.size(F.split("path", "/")).cast("double").alias("path_depth"),
         number(F.col("path").rlike(EXAMPLE_NAMES)).alias("example_path"),
@@ -89,12 +92,13 @@ def describe(candidates: DataFrame, words: DataFrame) -> DataFrame:
 def conventional_label() -> Column:
     """A label for findings that nobody has reviewed, where convention leaves no doubt; else null.
 
-    True for a quoted value that is assigned to a name such as ``token`` or
-    ``password``; false for plain numbers, host names and values called examples.
+    True for known key formats and for a value that is assigned to a name such
+    as ``token`` or ``password``; false for plain numbers, host names and
+    values called examples.
     """
-    named = (F.col("secret_name") == 1) & (F.col("assigned") == 1) & (F.col("quoted") == 1)
+    named = (F.col("secret_name") == 1) & (F.col("assigned") == 1)
     harmless = F.col("value").rlike(r"^[0-9.\-]+$|^([A-Za-z0-9\-]+\.)+[a-z]{2,}\.?$") | (F.col("example_name") == 1)
-    return F.when(harmless, False).when(named, True)
+    return F.when(harmless, False).when(named | F.col("value").rlike(KNOWN_FORMATS), True)
 
 
 def train_forest(findings: DataFrame, trees: int = 20, depth: int = 6, seed: int = 0) -> PipelineModel | None:

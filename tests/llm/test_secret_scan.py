@@ -34,6 +34,8 @@ def test_forest_removes_false_positives_on_held_out_texts(spark, words):
     texts = [f'set token = "{s}" here' for s in secrets] + [f"write to {i}@mail{i}.example.com soon" for i in range(60)] + [f"call {10**17 + i} now" for i in range(60)]
     unseen = [key() for _ in range(10)]
     texts += [f'the secret_key="{s}";' for s in unseen]
+    unseen += ["AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOP234567", k=16)) for _ in range(20)] + ["AKIA" + "ABCDEFGHIJKLMNOP"]
+    texts += [f"with {s} in it" for s in unseen[10:]]
     found = secret_scan.scan_secrets(table(spark, texts), F.col("path"), words).where("is_secret").collect()
     assert {r.value for r in found} == {*secrets, *unseen}
 
