@@ -6,6 +6,8 @@ code generation; no Python runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,25 +33,50 @@ def format_wire_ts(ts: Column) -> Column:
     return F.date_format(ts, WIRE_TS_FORMAT)
 
 
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def _single(text: Column, schema: str) -> Column:
+    """A text that is one JSON value and nothing else; read as an array's only element, so that anything behind it shows."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", STRICT)
+    return F.when(F.size(values) == 1, F.try_element_at(values, F.lit(1)))
+
+
 def json_object(text: Column) -> Column:
     """The top-level members of a JSON object as a map of raw texts (null if not an object).
 
     Key order and repeated keys are kept. Nested objects come back as JSON
-    text, strings unquoted, numbers as written, ``NaN`` as ``"NaN"``.
+    text, strings unquoted, numbers as written, ``NaN`` as ``"NaN"``; where the
+    difference matters, ``has_member`` tells it from the text itself.
     """
-    return F.from_json(text, "map<string,string>")
+    return _single(text, "map<string,string>")
 
 
 def json_array_of_objects(text: Column) -> Column:
     """A JSON array whose elements are objects, as maps of raw texts (null otherwise)."""
-    return F.from_json(text, "array<map<string,string>>")
+    return _single(text, "array<map<string,string>>")
+
+
+def has_member(text: Column, names: Sequence[str], value_pattern: str) -> Column:
+    """Whether a member with one of ``names`` has a value that starts as ``value_pattern`` says."""
+    return text.rlike(rf'"({"|".join(names)})"\s*:\s*{value_pattern}')
+
+
+def has_text_for_number(text: Column, *names: str) -> Column:
+    """One of the numeric members holds a string, an object, an array or a truth value."""
+    return has_member(text, names, r'["{\[tf]')
+
+
+def has_other_than_text(text: Column, *names: str) -> Column:
+    """One of the text members holds something that is not a string."""
+    return has_member(text, names, r'[^"\s]')
 
 
 def is_json(text: Column) -> Column:
     """True when ``text`` is well-formed JSON of any kind, NaN numbers allowed."""
     return (
-        F.from_json(text, "map<string,string>").isNotNull()
-        | F.from_json(text, "array<string>").isNotNull()
+        json_object(text).isNotNull()
+        | _single(text, "array<string>").isNotNull()
         | text.rlike(JSON_SCALAR_PATTERN)
     )
 

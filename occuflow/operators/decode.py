@@ -27,7 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from occuflow.functions.wire import (
-    JSON_SCALAR_PATTERN,
+    has_other_than_text,
+    has_text_for_number,
+    is_json,
     json_array_of_objects,
     json_number,
     json_object,
@@ -44,6 +46,11 @@ from occuflow.schemas import (
 )
 from occuflow.sources.tables import controller_sizes
 
+
+# The first member of a light message is its room, with the reading as an object.
+FIRST_MEMBER_IS_OBJECT = r'^\s*\{\s*"([^"\\]|\\.)*"\s*:\s*\{'
+
+
 def _reading(element_no: Column, ts: Column, room_id: Column, **measures: Column) -> Column:
     """A READING_TYPE struct; measures not given are null."""
     fields = [
@@ -143,15 +150,24 @@ def decode_messages(messages: DataFrame, sites: DataFrame) -> DataFrame:
 
     flat_ok = fobj.isNotNull() & ts.isNotNull() & froom.isNotNull()
     shape_ok = (
-        F.when(topic == CO2_TOPIC, flat_ok & member_ok("co2", v1))
+        F.when(topic == CO2_TOPIC, flat_ok & member_ok("co2", v1) & ~has_text_for_number(text, "co2"))
         .when(
             topic == HUMIDITY_TOPIC,
-            flat_ok & member_ok("humidity", v1) & member_ok("humidity_ratio", v2),
+            flat_ok
+            & member_ok("humidity", v1)
+            & member_ok("humidity_ratio", v2)
+            & ~has_text_for_number(text, "humidity", "humidity_ratio"),
         )
-        .when(is_light, flat_ok & member_ok("light_level", v1, required=False))
-        .when(is_thermo, arr.isNotNull() & F.forall(arr, _thermo_element_ok))
+        .when(
+            is_light,
+            flat_ok
+            & member_ok("light_level", v1, required=False)
+            & text.rlike(FIRST_MEMBER_IS_OBJECT)
+            & ~has_text_for_number(text, "light_level"),
+        )
+        .when(is_thermo, arr.isNotNull() & F.forall(arr, _thermo_element_ok) & ~has_text_for_number(text, "temperature"))
         .otherwise(F.lit(False))
-    )
+    ) & (is_light | ~has_other_than_text(text, "room_id"))
     flat_reading = F.array(
         _reading(
             F.lit(0),
@@ -175,9 +191,7 @@ def decode_messages(messages: DataFrame, sites: DataFrame) -> DataFrame:
     is_json_text = (
         F.col("obj").isNotNull()
         | arr.isNotNull()
-        | F.from_json(text, "array<string>").isNotNull()
-        | F.from_json(text, "map<string,string>").isNotNull()
-        | text.rlike(JSON_SCALAR_PATTERN)
+        | is_json(text)
     )
     trimmed = F.trim(text)
     reason = (

@@ -9,28 +9,10 @@ from occuflow.session import materialize, use_utc
 from occuflow.sources import tables
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it yields fewer tasks than cores.
-
-    JSON parsing is CPU-bound; a few large Parquet row groups would otherwise
-    leave cores idle. Large inputs already scan as many tasks as cores and are
-    left untouched, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-__all__ = ["spread", "decoded_log", "readings", "decoded_once", "readings_once"]
-
-
 def decoded_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic-log message decoded or given a quarantine reason."""
     use_utc(spark)
-    return decode_messages(
-        spread(tables.sensor_messages(spark, tables_dir)), tables.sites(spark, tables_dir)
-    )
+    return decode_messages(tables.sensor_messages(spark, tables_dir), tables.sites(spark, tables_dir))
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:

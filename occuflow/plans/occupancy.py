@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from occuflow.operators import encode, history, scoring
 from occuflow.operators import frames as frames_ops
 from occuflow.operators.decode import feed_readings
-from occuflow.plans.frames import accepted_frame_rows, transform_frames
-from occuflow.plans.inputs import decoded_once
+from occuflow.plans.frames import accepted_frame_rows, frame_encode, transform_frames
+from occuflow.plans.inputs import decoded_once, readings
 from occuflow.sources.tables import site_frame_sizes
 from occuflow.schemas import PREDICTION_COLUMNS, PREDICTION_TOPIC
-from occuflow.session import run_folder
+from occuflow.session import materialize, run_folder
 from occuflow.sources import store, tables, topic_log, versioned
 
 LIVE_VIEW_SCHEMA = store.STORE_SCHEMA.rsplit(",", 1)[0] + ", is_occupied boolean"
@@ -25,25 +25,32 @@ FRAME_ELEMENT = (
 )
 
 
-def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted frame rows scored by the stand-in rule, computed lazily."""
-    return scoring.score_standin(accepted_frame_rows(spark, tables_dir)).select(*PREDICTION_COLUMNS)
+# A model in the form the jobs take it: rows with the features in, the same rows with ``occupancy`` out.
+Score = Callable[[DataFrame], DataFrame]
+
+
+def predictions(spark: SparkSession, tables_dir: str, score: Score = scoring.score_standin) -> DataFrame:
+    """Accepted frame rows scored by a model (by default the stand-in rule), computed lazily."""
+    return score(accepted_frame_rows(spark, tables_dir)).select(*PREDICTION_COLUMNS)
 
 
 def occupancy_batch_job(
-    spark: SparkSession, tables_dir: str, store_path: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    store_path: str | None = None,
+    folder: str | None = None,
+    score: Score = scoring.score_standin,
 ) -> DataFrame:
     """Decode, join, convert, gate and score the topic log; store the predictions.
 
     Quarantine, frame metrics and the rejection report are written under
-    ``folder``; predictions replace their reading dates in ``store_path``, so a
-    rerun over the same input leaves the store unchanged. Returns the store's
-    rows for the dates just written.
+    ``folder``; new predictions are added to ``store_path``, and a rerun over
+    the same input adds nothing. Returns the store's rows.
     """
     folder = folder or run_folder(spark, "occupancy_batch_job")
     store_path = store_path or f"{folder}/predictions"
     out = transform_frames(spark, tables_dir, folder)
-    store.replace_dates(scoring.score_standin(out["frames"]), store_path)
+    store.append_new(score(out["frames"]), store_path)
     return store.read_store(spark, store_path).select(*PREDICTION_COLUMNS)
 
 
@@ -52,18 +59,20 @@ def prediction_backfill_job(
     tables_dir: str,
     dates: Iterable[str] | None = None,
     store_path: str | None = None,
+    score: Score = scoring.score_standin,
 ) -> DataFrame:
     """Recompute predictions of the chosen UTC dates and replace only those partitions.
 
-    ``dates`` defaults to every date in the data. Other partitions of the
-    store are left as they are; running twice gives the same store.
+    ``dates`` defaults to every date with readings. A chosen date without
+    predictions becomes empty. Other partitions of the store are left as they
+    are; running twice gives the same store.
     """
     store_path = store_path or f"{run_folder(spark, 'prediction_backfill_job')}/predictions"
-    fresh = predictions(spark, tables_dir)
-    if dates is not None:
-        chosen = [str(d) for d in dates]
-        fresh = fresh.where(F.to_date("timestamp").cast("string").isin(chosen))
-    store.replace_dates(fresh, store_path)
+    if dates is None:
+        dates = [r[0] for r in readings(spark, tables_dir).select(F.to_date("timestamp")).distinct().collect()]
+    chosen = [str(d) for d in dates]
+    fresh = predictions(spark, tables_dir, score).where(F.to_date("timestamp").cast("string").isin(chosen))
+    store.replace_dates(fresh, store_path, chosen)
     return store.read_store(spark, store_path)
 
 
@@ -166,21 +175,21 @@ def live_view_job(spark: SparkSession, tables_dir: str, snapshot: str | None = N
     """
     snapshot = snapshot or f"{run_folder(spark, 'live_view_job')}/snapshot"
     view = history.latest_frame_rows(predictions(spark, tables_dir))
-    versioned.write_version(view, snapshot)
-    return versioned.read_snapshot(spark, snapshot, LIVE_VIEW_SCHEMA)
+    versioned.replace_all(view, snapshot)
+    return versioned.read(spark, snapshot, LIVE_VIEW_SCHEMA)
 
 
-def prediction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prediction_messages(spark: SparkSession, tables_dir: str, score: Score = scoring.score_standin) -> DataFrame:
     """Score the published frame messages and build one prediction message per row.
 
     The frame messages are decoded again from their JSON, as a separate
     scoring service would receive them; key_text is the site's gateway code.
     """
-    frames_msgs = encode_frames(spark, tables_dir)
+    frames_msgs = frame_encode(spark, tables_dir)
     rows = frames_msgs.select("site_id", F.inline(F.from_json("value", FRAME_ELEMENT))).withColumn(
         "timestamp", F.to_timestamp("timestamp", "yyyy-MM-dd'T'HH:mm:ss")
     )
-    scored = scoring.score_standin(rows)
+    scored = score(rows)
     codes = tables.sites(spark, tables_dir).select("site_id", F.col("site_code").alias("key_text"))
     return scored.join(codes, "site_id", "left").select(
         "site_id",
@@ -192,14 +201,12 @@ def prediction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def encode_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return encode.frame_encode(accepted_frame_rows(spark, tables_dir))
-
-
-def occupancy_scoring_job(spark: SparkSession, tables_dir: str, log_folder: str | None = None) -> DataFrame:
+def occupancy_scoring_job(
+    spark: SparkSession, tables_dir: str, log_folder: str | None = None, score: Score = scoring.score_standin
+) -> DataFrame:
     """Prediction messages for every frame row, published to the prediction topic."""
     log_folder = log_folder or f"{run_folder(spark, 'occupancy_scoring_job')}/log"
-    msgs = prediction_messages(spark, tables_dir)
+    msgs = materialize(prediction_messages(spark, tables_dir, score), "prediction_messages")
     topic_log.publish(msgs, PREDICTION_TOPIC, log_folder, F.col("key_text"), F.col("value"))
     return msgs
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from occuflow.functions.wire import json_object
+from occuflow.functions.wire import has_member, json_object
 from occuflow.operators import decode, encode
 from occuflow.plans.inputs import decoded_log
 from occuflow.schemas import CO2_TOPIC, HUMIDITY_TOPIC, PUSH_CONTENT_TYPE
@@ -37,7 +37,7 @@ def unwrap_requests(requests: DataFrame) -> DataFrame:
         .when(topic == "", "path")
         .when(body_obj.isNull(), "body")
         .when(records.isNull() | (F.size(records) <= 0), "records")
-        .when(~F.forall(records, record_ok), "record_value")
+        .when(~F.forall(records, record_ok) | has_member(F.col("body"), ["value"], '"'), "record_value")
     )
     return requests.select(
         "request_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from occuflow.operators import decode, encode
 from occuflow.plans.inputs import decoded_log
 from occuflow.schemas import CO2_TOPIC, HUMIDITY_TOPIC, LIGHT_TOPIC, THERMO_TOPIC
-from occuflow.session import run_folder
+from occuflow.session import materialize, run_folder
 from occuflow.sources import tables, thermo_files, topic_log
 
 # The thermostat poller gives a file 11 tries, one second apart.
@@ -90,7 +90,7 @@ def thermo_ingest_job(spark: SparkSession, tables_dir: str, log_folder: str | No
     Messages are keyed by the site code, so each site's thermostat messages
     share a topic partition.
     """
-    msgs = thermo_messages(landed_files(spark, tables_dir))
+    msgs = materialize(thermo_messages(landed_files(spark, tables_dir)), "thermo_messages")
     log_folder = log_folder or f"{run_folder(spark, 'thermo_ingest_job')}/log"
     topic_log.publish(msgs, THERMO_TOPIC, log_folder, F.col("site_code"), F.col("value"))
     return msgs

@@ -1,110 +1,92 @@
-"""Append-only versioned tables: replace data without deleting files.
+"""Append-only tables: replace data without deleting files.
 
-Each write adds a new ``version=<stamp>`` folder under the table; nothing is
-ever removed. Readers choose what is current from the versions present:
+Every write puts its rows into a new folder ``data/write=<id>`` and then adds a
+numbered commit that lists the folders the table consists of from now on. What
+a commit no longer lists is history. Readers take the newest commit: its number
+is found by doubling and halving, so a read costs the same few look-ups however
+often the table has been written.
 
-- a snapshot table is its newest version;
-- a partitioned table (for example by reading date) takes, for every
-  partition value, the newest version that wrote that value, so a write
-  replaces exactly the partitions it contains and leaves the others alone.
-
-Version stamps sort by time of writing. A failed write leaves a version
-folder without Spark's ``_SUCCESS`` marker, which readers ignore, so a job
-restarted after losing executors simply writes a newer version.
+A write that fails before its commit leaves the table as it was. Two writers at
+the same moment get the same number, and the second one fails.
 """
 
 from __future__ import annotations
 
-import re
-import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"/version=([0-9a-f-]+)/")
 
+def _commit(table: str, number: int) -> str:
+    return f"{table.rstrip('/')}/commits/{number:012d}"
 
-def new_version() -> str:
-    """A version stamp that sorts after every earlier one written by this clock."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException:
+        return False
 
-def write_version(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new version of ``table``; returns the version stamp."""
-    version = new_version()
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table.rstrip('/')}/version={version}")
-    return version
 
+def _last_number(spark: SparkSession, table: str) -> int:
+    """The highest commit number in use, complete or not; 0 for a new table."""
+    step = 1
+    while _exists(spark, _commit(table, step)):
+        step *= 2
+    low, high = step // 2, step
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if _exists(spark, _commit(table, middle)) else (low, middle)
+    return low
 
-def _files(spark: SparkSession, table: str, schema: str) -> list[str]:
-    try:
-        return spark.read.schema(schema).parquet(table).inputFiles()
-    except AnalysisException:
-        return []
-
-
-def _committed(spark: SparkSession, table: str, versions: set[str]) -> set[str]:
-    """Versions whose write finished (their folder holds a ``_SUCCESS`` marker)."""
-    done = set()
-    for v in versions:
-        try:
-            spark.read.text(f"{table.rstrip('/')}/version={v}/_SUCCESS")
-            done.add(v)
-        except AnalysisException:
-            continue
-    return done
-
-
-def read_snapshot(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The newest committed version of a snapshot table (empty when there is none)."""
-    files = _files(spark, table, schema)
-    versions = {m.group(1) for f in files if (m := _VERSION.search(f))}
-    committed = sorted(_committed(spark, table, versions))
-    if not committed:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/version={committed[-1]}")
-
-
-def read_partitioned(spark: SparkSession, table: str, schema: str, partition: str) -> DataFrame:
-    """Per value of ``partition``, the rows of the newest committed version that wrote it.
-
-    ``schema`` includes the partition column. Only file paths are listed on
-    the driver; the rows are read by the executors.
-    """
-    files = _files(spark, table, schema)
-    part = re.compile(rf"/version=([0-9a-f-]+)/{re.escape(partition)}=([^/]+)/")
-    found: dict[str, set[str]] = {}
-    for f in files:
-        m = part.search(f)
-        if m:
-            found.setdefault(m.group(2), set()).add(m.group(1))
-    committed = _committed(spark, table, {v for vs in found.values() for v in vs})
-    chosen = []
-    for value, versions in sorted(found.items()):
-        ok = sorted(versions & committed)
-        if ok:
-            chosen.append(f"{table.rstrip('/')}/version={ok[-1]}/{partition}={value}")
-    if not chosen:
+
+def current_folders(spark: SparkSession, table: str) -> list[str]:
+    """The folders, relative to ``data``, that make up the table now."""
+    number = _last_number(spark, table)
+    while number and not _exists(spark, f"{_commit(table, number)}/_SUCCESS"):
+        number -= 1
+    return sorted(r[0] for r in spark.read.text(_commit(table, number)).collect()) if number else []
+
+
+def write(df: DataFrame, table: str, keep: Callable[[str], bool], partition: str | None = None) -> None:
+    """Add the rows of ``df`` and keep those current folders for which ``keep`` is true."""
+    spark, folder = df.sparkSession, f"write={uuid.uuid4().hex}"
+    writer = df.write.partitionBy(partition) if partition else df.write
+    path = f"{table.rstrip('/')}/data/{folder}"
+    writer.parquet(path)
+    added = [folder]
+    if partition:
+        values = spark.read.schema(df.schema).parquet(path).select(F.col(partition).cast("string")).distinct().collect()
+        added = [f"{folder}/{partition}={r[0]}" for r in values]
+    folders = [f for f in current_folders(spark, table) if keep(f)] + added
+    rows = spark.createDataFrame([(f,) for f in folders], "folder string").coalesce(1)
+    rows.write.text(_commit(table, _last_number(spark, table) + 1))
+
+
+def replace_all(df: DataFrame, table: str) -> None:
+    """Make ``df`` the whole content of the table."""
+    write(df, table, keep=lambda folder: False)
+
+
+def replace_partitions(df: DataFrame, table: str, partition: str, values: Iterable[object]) -> None:
+    """Replace the partitions ``values`` by the rows of ``df``; a value without rows becomes empty."""
+    replaced = {f"{partition}={value}" for value in values}
+    write(df, table, lambda folder: folder.rsplit("/", 1)[-1] not in replaced, partition)
+
+
+def append(df: DataFrame, table: str, partition: str) -> None:
+    """Add the rows of ``df`` to what the table holds."""
+    write(df, table, lambda folder: True, partition)
+
+
+def read(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The current rows; a table that was never written is empty."""
+    data = f"{table.rstrip('/')}/data"
+    folders = [f"{data}/{folder}" for folder in current_folders(spark, table)]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return _union_versions(spark, table, schema, chosen)
-
-
-def _union_versions(spark: SparkSession, table: str, schema: str, chosen: list[str]) -> DataFrame:
-    """Read chosen partition folders that belong to several versions."""
-    by_version: dict[str, list[str]] = {}
-    for path in chosen:
-        version = path.split("/version=")[1].split("/")[0]
-        by_version.setdefault(version, []).append(path)
-    frames = [
-        spark.read.schema(schema).option("basePath", f"{table.rstrip('/')}/version={v}").parquet(*paths)
-        for v, paths in sorted(by_version.items())
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return spark.read.schema(schema).option("basePath", data).parquet(*folders).select(*spark.createDataFrame([], schema).columns)

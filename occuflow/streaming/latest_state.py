@@ -10,7 +10,7 @@ from occuflow.sources import versioned
 
 def read_latest_state(spark: SparkSession, table: str) -> DataFrame:
     """The current per-room latest-state structs (empty when the table is new)."""
-    return versioned.read_snapshot(spark, table, history.LATEST_STATE_SCHEMA)
+    return versioned.read(spark, table, history.LATEST_STATE_SCHEMA)
 
 
 def upsert_latest_state(updates: DataFrame, table: str) -> None:
@@ -22,4 +22,4 @@ def upsert_latest_state(updates: DataFrame, table: str) -> None:
     """
     spark = updates.sparkSession
     merged = history.merge_latest_state(read_latest_state(spark, table).unionByName(updates))
-    versioned.write_version(merged, table)
+    versioned.replace_all(merged, table)

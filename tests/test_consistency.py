@@ -59,7 +59,7 @@ def test_backfill_leaves_other_dates_untouched(spark, small_tables, tmp_path):
         [(99, dt.datetime(2020, 1, 1, 12, 0), "attic", 20.0, 30.0, 100.0, 500.0, 0.004, 0)],
         store_io.STORE_SCHEMA.rsplit(",", 1)[0],
     )
-    store_io.replace_dates(other, store)
+    store_io.append_new(other, store)
     out = occupancy.prediction_backfill_job(spark, small_tables, store_path=store)
     kept = out.where(F.col("site_id") == 99).collect()
     assert len(kept) == 1 and kept[0]["room_id"] == "attic"

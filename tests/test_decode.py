@@ -85,3 +85,22 @@ def test_decoded_rows_equal_brute_force(spark):
         for _, _, v in msgs
     )
     assert got == want
+
+
+def test_values_of_another_json_type_are_quarantined(spark):
+    """Made-up messages: each has one value of the wrong type, or is not quite JSON."""
+    at = '"timestamp":"2024-01-01T00:00:00"'
+    wrong = {
+        ("carbonsense", '{%s,"room_id":"kitchen","co2":"412.5"}' % at): "bad_shape",
+        ("carbonsense", '{%s,"room_id":"kitchen","co2":"1d"}' % at): "bad_shape",
+        ("carbonsense", '{%s,"room_id":7,"co2":412.5}' % at): "bad_shape",
+        ("carbonsense", '{%s,"room_id":{"a":1},"co2":412.5}' % at): "bad_shape",
+        ("carbonsense", "{'timestamp':'2024-01-01T00:00:00','room_id':'kitchen','co2':1}"): "bad_json",
+        ("carbonsense", '{%s,"room_id":"kitchen","co2":412.5} and more' % at): "bad_json",
+        ("luxmeter", '{"kitchen":"{\\"timestamp\\":\\"2024-01-01T00:00:00\\",\\"light_level\\":1}"}'): "bad_shape",
+        ("smart_thermo", '[{%s,"room_id":"kitchen","temperature":"70"}]' % at): "bad_shape",
+    }
+    right = [("carbonsense", '{%s,"room_id":"kitchen","co2":%s}' % (at, v)) for v in ("NaN", "null", "412", "4.125e2")]
+    messages = [(topic, h.CODE, text) for topic, text in [*wrong, *right]]
+    found = {(r.topic, r.payload): r.reason for r in _decoded(spark, messages).collect()}
+    assert found == {**wrong, **dict.fromkeys(right)}

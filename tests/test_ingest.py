@@ -111,3 +111,12 @@ def test_topic_log_rerun_adds_nothing(spark, tmp_path):
     assert back == [(0, bytearray(b"k"), bytearray(b"v1")), (1, None, None)]
     start = topic_log.topic_scan(topic_log.read_log(spark, folder), "luxmeter", {0: 1}).count()
     assert start == 1
+
+
+def test_quoted_csv_fields_keep_their_commas(spark):
+    from occuflow.sources import thermo_files
+
+    body = ',timestamp,room_id,temperature\n0,2024-01-01T00:00:00,"room, ""east""",70.0\n1,2024-01-01T00:00:00,attic,\n'
+    files = spark.createDataFrame([("smart_thermo/gw/main/2024-01-01T00:00:00.csv", body)], "path string, body string")
+    found = [(r.room_id, r.temperature) for r in thermo_files.thermo_rows(files).orderBy("line_no").collect()]
+    assert found == [('room, "east"', 70.0), ("attic", None)]
