@@ -55,9 +55,9 @@ def _round10(c: Column) -> Column:
     return F.bround(c, 10)
 
 
-def prediction_value(rows: DataFrame) -> Column:
-    """A one-element JSON array holding a prediction row; doubles rounded to 10 decimals."""
-    element = F.struct(
+def prediction_fields() -> list[Column]:
+    """The fields of a prediction message: wire time, room, measures rounded to 10 decimals, occupancy."""
+    return [
         format_wire_ts(F.col("timestamp")).alias("timestamp"),
         F.col("room_id").alias("room_id"),
         _round10(F.col("temperature")).alias("temperature"),
@@ -66,8 +66,12 @@ def prediction_value(rows: DataFrame) -> Column:
         _round10(F.col("co2")).alias("co2"),
         _round10(F.col("humidity_ratio")).alias("humidity_ratio"),
         F.col("occupancy").cast("int").alias("occupancy"),
-    )
-    return F.to_json(F.array(element), {"ignoreNullFields": "false"})
+    ]
+
+
+def prediction_value(rows: DataFrame) -> Column:
+    """A one-element JSON array holding a prediction row."""
+    return F.to_json(F.array(F.struct(*prediction_fields())), {"ignoreNullFields": "false"})
 
 
 def light_value(room_id: Column, ts: Column, light_level: Column) -> Column:

@@ -16,6 +16,8 @@ handful of readings (one per feed plus resends), never a whole site.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +83,28 @@ def room_metrics(cells: DataFrame) -> DataFrame:
     return cells.withColumn("room_joined", joined).withColumn("room_null", joined - complete)
 
 
+FEED_MEASURES = {
+    CO2_TOPIC: ("co2",),
+    HUMIDITY_TOPIC: ("humidity", "humidity_ratio"),
+    LIGHT_TOPIC: ("light_level",),
+    THERMO_TOPIC: ("temperature_f",),
+}
+
+
+def room_counts(readings: DataFrame) -> DataFrame:
+    """What ``room_metrics`` says of each room key, from counts alone.
+
+    Nothing but the verdict is needed here, so no reading is collected, and
+    Spark adds the counts up before the shuffle.
+    """
+    joined, complete = F.lit(1), F.lit(1)
+    for topic, measures in FEED_MEASURES.items():
+        of_feed = F.col("topic") == topic
+        usable = reduce(lambda a, b: a & b, [is_usable(F.col(m)) for m in measures])
+        joined, complete = joined * F.count_if(of_feed), complete * F.count_if(of_feed & usable)
+    return readings.groupBy(*ROOM_KEY).agg(joined.alias("room_joined"), (joined - complete).alias("room_null"))
+
+
 FRAME_METRIC_COLUMNS = (
     "site_id",
     "timestamp",
@@ -93,16 +117,14 @@ FRAME_METRIC_COLUMNS = (
 )
 
 
-def frame_metrics(cells: DataFrame, sizes: DataFrame) -> DataFrame:
-    """One row per frame of ``cells`` with the gate's counts and verdict.
+def frame_metrics(room_level: DataFrame, sizes: DataFrame) -> DataFrame:
+    """One row per frame with the gate's counts and verdict, from its rooms' joined and null row counts.
 
-    The aggregation runs on the (site_id, timestamp) partitioning of
-    ``room_cells``. The frame-size lookup joins the frames, which are far
-    fewer than the readings, so even a shuffle join there stays small.
+    The frame-size lookup joins the frames, which are far fewer than the
+    readings, so even a shuffle join there stays small.
     """
     m = (
-        room_metrics(cells)
-        .groupBy(*FRAME_KEY)
+        room_level.groupBy(*FRAME_KEY)
         .agg(
             F.sum("room_joined").alias("joined_rows"),
             F.count(F.when(F.col("room_joined") > 0, True)).alias("room_count"),
@@ -126,7 +148,7 @@ def frame_quality_metrics(readings: DataFrame, rooms: DataFrame) -> DataFrame:
     Frames are every (site_id, timestamp) with a reading in any feed; a frame
     with no joined rows has zero counts and is rejected.
     """
-    return frame_metrics(room_cells(readings), site_frame_sizes(rooms))
+    return frame_metrics(room_counts(readings), site_frame_sizes(rooms))
 
 
 def joined_rows(cells: DataFrame) -> DataFrame:
@@ -174,7 +196,7 @@ def judged_cells(cells: DataFrame, sizes: DataFrame) -> DataFrame:
         .join(sizes, "site_id", "left")
         .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("int"))
     )
-    return m.withColumn(
+    return m.withColumn("missing_rooms", F.col("n").cast("long") - F.col("room_count")).withColumn(
         "accepted",
         (F.col("n") > 0)
         & (F.col("joined_rows") == F.col("n"))

@@ -52,13 +52,13 @@ def transform_frames(spark: SparkSession, tables_dir: str, folder: str) -> dict[
         f"{folder}/quarantine"
     )
     rooms = tables.rooms(spark, tables_dir)
-    cells = frames.room_cells(staged["reading"])
-    metrics = frames.frame_metrics(cells, site_frame_sizes(rooms))
-    metrics.write.parquet(f"{folder}/frame_metrics")
+    # The readings are grouped and judged once; everything below reads that table.
+    frames.judged_cells(frames.room_cells(staged["reading"]), site_frame_sizes(rooms)).write.parquet(f"{folder}/judged_rooms")
+    cells = spark.read.parquet(f"{folder}/judged_rooms")
+    cells.select(*frames.FRAME_METRIC_COLUMNS).distinct().write.parquet(f"{folder}/frame_metrics")
     metrics = spark.read.parquet(f"{folder}/frame_metrics")
     frames.rejection_report(metrics).write.parquet(f"{folder}/rejection_report")
-    accepted = metrics.where("accepted").select(*frames.FRAME_KEY)
-    rows = frames.joined_rows(cells.join(accepted, list(frames.FRAME_KEY), "left_semi")).select(
+    rows = frames.joined_rows(cells.where("accepted")).select(
         "site_id", "timestamp", "room_id", "temperature", "humidity", "light_level", "co2", "humidity_ratio"
     )
     rows.write.parquet(f"{folder}/frames")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from occuflow.functions.wire import is_usable
@@ -100,3 +100,40 @@ def room_registry_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("variants") > 1).alias("conflicting"),
         F.coalesce("known", F.lit(False)).alias("site_known"),
     )
+
+
+def gateway_outages(spark: SparkSession, tables_dir: str, late_seconds: int = 60) -> DataFrame:
+    """When each site's gateway was offline, what was lost and when the backlog arrived.
+
+    A minute between a site's first and last reading is offline when none of
+    its readings arrived within ``late_seconds``; an outage is a run of such
+    minutes. A site has one row for each minute in here, so its size does not
+    follow its number of rooms.
+    """
+    minute = F.date_trunc("minute", "timestamp")
+    lag = F.unix_micros("msg_ts") - F.unix_micros("timestamp")
+    seen = (
+        readings(spark, tables_dir)
+        .groupBy("site_id", minute.alias("minute"))
+        .agg(F.min(lag).alias("lag"), F.count("*").alias("arrived"), F.max("msg_ts").alias("delivered_at"))
+    )
+    span = seen.groupBy("site_id").agg(F.min("minute").alias("first"), F.max("minute").alias("last"))
+    every = span.select("site_id", F.explode(F.expr("sequence(first, last, interval 1 minute)")).alias("minute"))
+    offline = every.join(seen, ["site_id", "minute"], "left").where(
+        F.col("lag").isNull() | (F.col("lag") > late_seconds * 1_000_000)
+    )
+    number = F.row_number().over(Window.partitionBy("site_id").orderBy("minute"))
+    run = F.unix_seconds("minute") - 60 * number
+    return (
+        offline.withColumn("run", run)
+        .groupBy("site_id", "run")
+        .agg(
+            F.min("minute").alias("outage_start"),
+            F.max("minute").alias("outage_end"),
+            F.count("*").alias("minutes"),
+            F.count_if(F.col("arrived").isNull()).alias("lost_minutes"),
+            F.coalesce(F.sum("arrived"), F.lit(0)).alias("late_readings"),
+            F.max("delivered_at").alias("delivered_at"),
+        )
+        .drop("run")
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +76,19 @@ def prediction_backfill_job(
     return store.read_store(spark, store_path)
 
 
+def prediction_export_job(
+    spark: SparkSession,
+    tables_dir: str,
+    location: str | None = None,
+    format: str = "json",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Write every prediction as a document to a store of the chosen format; returns what this run wrote."""
+    location = location or f"{run_folder(spark, 'prediction_export_job')}/documents"
+    documents = predictions(spark, tables_dir).select("site_id", *encode.prediction_fields())
+    return store.export(documents, location, format, options or {})
+
+
 def daily_occupancy_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored and occupied minutes per room and UTC day."""
     p = predictions(spark, tables_dir)

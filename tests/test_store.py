@@ -65,3 +65,12 @@ def test_batch_job_takes_any_model(spark, small_tables, tmp_path):
 
     found = occupancy.occupancy_batch_job(spark, small_tables, score=lambda r: scoring.score_with_predict(r, Always))
     assert found.count() > 0 and found.where("occupancy <> 1").count() == 0
+
+
+def test_exports_keep_earlier_documents_and_exact_room_names(spark, tmp_path):
+    documents = spark.createDataFrame([('room, "east"\n ü ', 1.5)], "room_id string, co2 double")
+    for form, options in (("json", {}), ("parquet", {}), ("csv", {"multiLine": "true", "escape": '"', "quoteAll": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})):
+        place = str(tmp_path / form)
+        for _ in range(2):
+            assert store.export(documents, place, form, options).collect() == documents.collect()
+        assert len(list((tmp_path / form).iterdir())) == 2
