@@ -8,6 +8,7 @@ fitted here and one supplied from outside see the same vector layout.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,9 @@ from occuflow.functions.units import standin_occupancy
 from occuflow.schemas import FEATURES
 
 
+FILLED = [f"filled_{f}" for f in FEATURES]
+
+
 def score_standin(rows: DataFrame) -> DataFrame:
     """Append the stand-in rule's occupancy: 1 when light_level + co2 / 4 >= 400."""
     return rows.withColumn("occupancy", standin_occupancy(F.col("light_level"), F.col("co2")))
@@ -34,15 +38,18 @@ def assemble_features(rows: DataFrame, output: str = "features") -> DataFrame:
 def fit_classifier(samples: DataFrame, max_iter: int = 100):
     """Fit a scaled logistic regression on labelled samples (label column ``occupancy``).
 
-    Returns a ``PipelineModel``; it scores batches and streams alike.
+    Returns a ``PipelineModel``; it scores batches and streams alike. Samples
+    with a missing or infinite feature are left out of the fit; when rows are
+    scored, the mean stands in for a missing feature.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
+            Imputer(inputCols=list(FEATURES), outputCols=FILLED),
+            VectorAssembler(inputCols=FILLED, outputCol="raw_features", handleInvalid="keep"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(
                 featuresCol="features",
@@ -52,7 +59,8 @@ def fit_classifier(samples: DataFrame, max_iter: int = 100):
             ),
         ]
     )
-    return pipeline.fit(samples.withColumn("label", F.col("occupancy").cast("double")))
+    finite = reduce(lambda a, b: a & b, [F.abs(F.col(f)) < float("inf") for f in FEATURES])
+    return pipeline.fit(samples.where(finite).withColumn("label", F.col("occupancy").cast("double")))
 
 
 def score_model(rows: DataFrame, model) -> DataFrame:
@@ -63,7 +71,7 @@ def score_model(rows: DataFrame, model) -> DataFrame:
     out = scored.withColumn("occupancy", F.col("prediction").cast("int")).withColumn(
         "probability_1", vector_to_array("probability").getItem(1)
     )
-    return out.drop("raw_features", "features", "rawPrediction", "probability", "prediction")
+    return out.drop(*FILLED, "raw_features", "features", "rawPrediction", "probability", "prediction")
 
 
 def score_with_predict(rows: DataFrame, make_model: Callable[[], object]) -> DataFrame:
