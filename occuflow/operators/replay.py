@@ -19,8 +19,8 @@ from occuflow.sources.tables import site_frame_sizes
 
 # Offsets per numbering chunk; chunks are the unit of work for positions.
 OFFSET_CHUNK = 1 << 16
-# Spacing between topic partitions in the ordering key (offsets stay below it).
-_PARTITION_STRIDE = 1 << 40
+# Room for the partition number behind the offset in the ordering key.
+PARTITIONS = 1 << 16
 
 
 def count_window(valid_messages: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -35,9 +35,9 @@ def count_window(valid_messages: DataFrame, rooms: DataFrame) -> DataFrame:
         "size",
         F.when(F.col("topic") == THERMO_TOPIC, F.lit(1)).otherwise(F.coalesce("n", F.lit(0))),
     )
-    order_key = F.col("partition").cast("long") * F.lit(_PARTITION_STRIDE) + F.col("offset")
+    order_key = F.col("offset") * F.lit(PARTITIONS) + F.col("partition")
     pos = chunked_position(
-        sized, ["topic", "site_id"], order_key, OFFSET_CHUNK, "position", "group_rows"
+        sized, ["topic", "site_id"], order_key, OFFSET_CHUNK * PARTITIONS, "position", "group_rows"
     )
     full = pos.where(F.col("size") > 0).withColumn(
         "batch_no", F.floor(F.col("position") / F.col("size")).cast("long")

@@ -6,7 +6,7 @@ WITH msgs AS (
     FROM msgs m
     LEFT JOIN (SELECT site_id, count(DISTINCT room_id) AS n FROM rooms GROUP BY site_id) s ON s.site_id = m.site_id
 ), positioned AS (
-    SELECT *, row_number() OVER (PARTITION BY topic, site_id ORDER BY "partition", "offset") - 1 AS pos,
+    SELECT *, row_number() OVER (PARTITION BY topic, site_id ORDER BY "offset", "partition") - 1 AS pos,
            count(*) OVER (PARTITION BY topic, site_id) AS total
     FROM sized
     WHERE size > 0

@@ -65,3 +65,14 @@ def test_backfill_leaves_other_dates_untouched(spark, small_tables, tmp_path):
     assert len(kept) == 1 and kept[0]["room_id"] == "attic"
     fresh = occupancy.predictions(spark, small_tables).count()
     assert out.count() == fresh + 1
+
+
+def test_reconciled_sources_differ_only_where_listed(spark, small_tables):
+    """Each reconciliation lists keys on which its two sources disagree, once each."""
+    from occuflow.plans import polls, push, thermo
+
+    pushed = push.push_topic_reconcile(spark, small_tables)
+    assert pushed.where("pushed = logged").count() == 0
+    for found in (pushed, polls.light_source_reconcile(spark, small_tables), thermo.thermo_file_topic_reconcile(spark, small_tables)):
+        keys = [c for c in found.columns if c in ("topic", "site_id", "site_code", "controller", "minute", "timestamp", "file_minute", "room_id")]
+        assert found.groupBy(*keys).count().where("count > 1").count() == 0
