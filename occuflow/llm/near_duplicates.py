@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from occuflow.llm.components import connected_components
@@ -31,6 +31,7 @@ BAND_ROWS = 5
 MISSED = 1e-6  # chance that a pair exactly at the threshold shares no bucket
 LARGE_BUCKET = 1000  # texts; the members of a larger bucket go to the full comparison unseen
 BLOCK_TEXTS, BLOCK_SHINGLES = 500, 1_000_000  # size of a piece of a large cluster
+FILTER_BITS = 1 << 23
 CHUNK = 32_768  # values permuted at a time, to stay in the processor's cache
 
 
@@ -206,6 +207,30 @@ def _candidate_links(distinct: DataFrame, percent: int) -> DataFrame:
     return large.unionByName(small)
 
 
+def _may_be_in(ids: DataFrame) -> Column:
+    """A filter on ``id`` that passes all of ``ids`` and few others, so that few texts have to move.
+
+    It is one bit for each hashed id, in a table of fixed size: with very many
+    ids it lets more pass, and the join behind it still decides.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    words = (
+        ids.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(id), 64) as int))").alias("bits"))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .toPandas()
+    )
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"]
+
+    @F.pandas_udf("boolean")
+    def passes(bits: pd.Series) -> pd.Series:
+        places = bits.to_numpy()
+        return pd.Series((table[places >> 6] >> (places & 63) & 1) == 1)
+
+    return passes(bit)
+
+
 def _confirmed_links(texts: DataFrame, clusters: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Links between the texts of each cluster (id, component, n_shingles), pair of blocks by pair of blocks."""
     sizes = clusters.groupBy("component").agg(
@@ -222,7 +247,7 @@ def _confirmed_links(texts: DataFrame, clusters: DataFrame, n_words: int, percen
         .select("id", "component", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
     )
     return (
-        work.join(texts, "id")
+        work.join(texts.where(_may_be_in(clusters)), "id")
         .groupBy("component", "left", "right")
         .applyInPandas(_confirmed(n_words, percent), "a long, b long")
     )
@@ -247,6 +272,7 @@ def near_duplicate_groups(
     )
     distinct = sketches.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
     clusters = connected_components(_candidate_links(distinct, percent)).join(sketches.select("id", "n_shingles"), "id")
+    clusters = materialize(clusters, "clusters")
     groups = connected_components(_confirmed_links(texts, clusters, n_words, percent))
     component = F.coalesce("component", "first_id", "id")
     return (
