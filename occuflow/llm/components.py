@@ -9,10 +9,14 @@ from occuflow.session import materialize
 
 
 def _hook_larger(links: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest node next to it."""
+    """Link every larger neighbour of a node to the smallest node next to it.
+
+    The smallest neighbours are written before they are joined: Spark can then
+    split the links of a node that very many others hang on.
+    """
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.min("b").alias("root")).select("a", F.least("a", "root").alias("root"))
-    return both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+    return both.join(materialize(smallest, "smallest_neighbours"), "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
 
 
 def _hook_smaller(links: DataFrame) -> DataFrame:
