@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -79,9 +79,15 @@ def _document_frequencies(examples: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def _sample(examples: DataFrame, per_language: int) -> pd.DataFrame:
-    """The n-gram counts of up to ``per_language`` texts of each language, chosen by hashed id."""
-    in_turn = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = examples.select("id", "lang").withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= per_language)
+    """The n-gram counts of about ``per_language`` texts of each language, chosen by hashed id.
+
+    Each language's share follows from its number of texts, so a row is chosen
+    where it is read and no language has to be put in order.
+    """
+    sizes = {row["lang"]: row["count"] for row in examples.groupBy("lang").count().collect()}
+    shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
+    turn = F.pmod(F.xxhash64("id"), F.lit(1 << 40))
+    chosen = examples.withColumn("turn", turn).where(F.col("turn") < shares[F.col("lang")] * F.lit(float(1 << 40)))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -89,8 +95,7 @@ def _sample(examples: DataFrame, per_language: int) -> pd.DataFrame:
             used = [np.flatnonzero(c) for c in counts]
             yield pd.DataFrame({"turn": batch["turn"], "lang": batch["lang"], "buckets": used, "counts": [c[u] for c, u in zip(counts, used)]})
 
-    texts = examples.select("id", "text").join(chosen, "id").select("turn", "lang", "text")
-    rows = texts.mapInPandas(count, "turn int, lang string, buckets array<int>, counts array<int>").toPandas()
+    rows = chosen.select("turn", "lang", "text").mapInPandas(count, "turn long, lang string, buckets array<int>, counts array<int>").toPandas()
     return rows.sort_values(["turn", "lang"], ignore_index=True)
 
 
@@ -119,9 +124,9 @@ def _fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 def train_language_model(examples: DataFrame, per_language: int = EXAMPLES) -> LanguageModel | None:
     """Learn from ``examples``: id (unique), text and lang.
 
-    Document frequencies cover all of them. The weights come from at most
-    ``per_language`` texts of each language, every fifth of which only serves
-    the temperature. Rows with a null text or language are left out; None if
+    Document frequencies cover all of them. The weights come from about
+    ``per_language`` texts of each language, a fifth of which only serves the
+    temperature. Rows with a null text or language are left out; None if
     nothing remains.
     """
     examples = examples.where("text is not null and lang is not null")
