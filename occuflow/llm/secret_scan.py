@@ -125,7 +125,9 @@ def scan_secrets(
     convention alone decides. Null and empty texts have no candidates; repeated
     rows give repeated findings.
     """
-    found = materialize(describe(secret_candidates(documents, path, id_column, text_column), words), "secret_candidates")
+    # Written once, so that the texts are read a single time.
+    candidates = materialize(secret_candidates(documents, path, id_column, text_column), "secret_candidates")
+    found = materialize(describe(candidates, words), "described_candidates")
     labelled = found.withColumn("is_secret", conventional_label())
     if reviewed is not None:
         known = reviewed.groupBy("value").agg(F.max("is_secret").alias("reviewed"))
