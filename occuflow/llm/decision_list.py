@@ -1,10 +1,12 @@
 """Decision lists of threshold rules, learned by sequential covering.
 
 A rule is a conjunction of thresholds on numeric columns that describes rows to
-reject. Rules are learned one after the other: each grows condition by
-condition on two thirds of the labelled rows, is pruned on the other third, and
-then covers its rows, so the next rule only sees the rest. The result reads as
-text and turns into one ordered Spark conditional expression.
+reject. Rules are learned one after the other. For each, one rule grows from
+every column and side, condition by condition, on two thirds of the labelled
+rows; all their beginnings are tested on all labelled rows, and the strongest
+that passes enters the list. It covers its rows, so the next rule only sees the
+rest. The result reads as text and turns into one ordered Spark conditional
+expression.
 """
 
 from __future__ import annotations
@@ -65,57 +67,100 @@ def _all(rule: list[Condition]) -> Column:
     return holds
 
 
-def _histogram(rows: DataFrame, columns: list[str]) -> dict[tuple[int, int], tuple[int, int]]:
-    """For each column and interval between its thresholds: how many rows to reject and to keep lie there."""
+def _covered(rows: DataFrame, rules: list[list[Condition]]) -> DataFrame:
+    """Each row once for every rule whose conditions it meets, with the rule's place in ``rules``."""
+    return rows.withColumn("rule", F.explode(F.array_compact(F.array(*[F.when(_all(rule), i) for i, rule in enumerate(rules)]))))
+
+
+def _histograms(rows: DataFrame, columns: list[str], rules: list[list[Condition]]) -> dict[tuple[int, int, int], tuple[int, int]]:
+    """For each rule, column and interval between thresholds: how many of the rule's rows to reject and to keep lie there."""
     places = F.explode(F.arrays_zip(F.array(*[F.lit(i) for i in range(len(columns))]).alias("column"), F.col("places").alias("place")))
     counts = (
-        rows.select("reject", places.alias("at"))
-        .groupBy("at.column", "at.place")
+        _covered(rows, rules).select("reject", "rule", places.alias("at"))
+        .groupBy("rule", "at.column", "at.place")
         .agg(F.sum(F.col("reject").cast("long")).alias("bad"), F.count("*").alias("n"))
     )
-    return {(r["column"], r["place"]): (r["bad"], r["n"] - r["bad"]) for r in counts.collect()}
-
-
-def _best_condition(rows: DataFrame, columns: list[str], cuts: dict[str, list[float]]) -> tuple[Condition | None, bool]:
-    """The condition with the highest information gain, and whether it leaves only rows to reject."""
-    found = _histogram(rows, columns)
-    bad = sum(b for (i, _), (b, _) in found.items() if i == 0)
-    good = sum(g for (i, _), (_, g) in found.items() if i == 0)
-    if not bad or not good:
-        return None, bool(bad)
-    best, choice, pure = 1e-9, None, False
-    for i, column in enumerate(columns):
-        low_bad = low_good = 0
-        for place, threshold in enumerate(cuts[column]):
-            b, g = found.get((i, place), (0, 0))
-            low_bad, low_good = low_bad + b, low_good + g
-            for above, b, g in ((False, low_bad, low_good), (True, bad - low_bad, good - low_good)):
-                gain = b * (math.log2(b / (b + g)) - math.log2(bad / (bad + good))) if b else 0.0
-                if gain > best:
-                    best, choice, pure = gain, Condition(column, above, threshold), g == 0
-    return choice, pure
-
-
-def _pruned(rows: DataFrame, rule: list[Condition]) -> tuple[list[Condition], int, int]:
-    """The shortest beginning of the rule that separates the pruning rows best, with the rows it rejects rightly and wrongly."""
-    ends = range(1, len(rule) + 1)
-    hits = [F.sum((_all(rule[:end]) & (F.col("reject") == wanted)).cast("long")) for end in ends for wanted in (True, False)]
-    counts = [n or 0 for n in rows.agg(*[h.alias(f"h{i}") for i, h in enumerate(hits)]).first()]
-    worth = lambda end: (counts[2 * end - 2] - counts[2 * end - 1]) / max(1, counts[2 * end - 2] + counts[2 * end - 1])
-    end = max(ends, key=lambda e: (round(worth(e), 3), -e))
-    return rule[:end], counts[2 * end - 2], counts[2 * end - 1]
+    return {(r["rule"], r["column"], r["place"]): (r["bad"], r["n"] - r["bad"]) for r in counts.collect()}
+
+
+def _next_conditions(
+    rows: DataFrame, columns: list[str], cuts: dict[str, list[float]], rules: list[list[Condition]]
+) -> list[list[tuple[float, Condition, bool]]]:
+    """For each rule the best further condition on every column and side: information gain, condition, whether only rows to reject are left."""
+    found = _histograms(rows, columns, rules)
+    choices: list[list[tuple[float, Condition, bool]]] = []
+    for rule in range(len(rules)):
+        choices.append([])
+        for i, column in enumerate(columns):
+            # Place -1 holds the null values, which meet no condition.
+            counts = {place: n for (r, c, place), n in found.items() if (r, c) == (rule, i)}
+            all_bad, all_good = (sum(n[k] for n in counts.values()) for k in (0, 1))
+            if not all_bad or not all_good:
+                continue
+            null_bad, null_good = counts.get(-1, (0, 0))
+            best: dict[bool, tuple[float, Condition, bool]] = {}
+            low_bad = low_good = 0
+            for place, threshold in enumerate(cuts[column]):
+                b, g = counts.get(place, (0, 0))
+                low_bad, low_good = low_bad + b, low_good + g
+                for above, b, g in ((False, low_bad, low_good), (True, all_bad - null_bad - low_bad, all_good - null_good - low_good)):
+                    gain = b * (math.log2(b / (b + g)) - math.log2(all_bad / (all_bad + all_good))) if b else 0.0
+                    if gain > (best[above][0] if above in best else 1e-9):
+                        best[above] = gain, Condition(column, above, threshold), g == 0
+            choices[-1] += best.values()
+    return choices
+
+
+def _grown(rows: DataFrame, columns: list[str], cuts: dict[str, list[float]]) -> list[list[Condition]]:
+    """The rules that start with each column and side and grow by the best condition, with all their beginnings."""
+    grown: list[list[Condition]] = []
+    growing: list[list[Condition]] = [[]]
+    while growing and len(growing[0]) < MAX_CONDITIONS:
+        longer = []
+        for rule, choices in zip(growing, _next_conditions(rows, columns, cuts, growing), strict=True):
+            for _, condition, pure in choices if not rule else sorted(choices, key=lambda c: -c[0])[:1]:
+                grown.append([*rule, condition])
+                if not pure:
+                    longer.append(grown[-1])
+        growing = longer
+    return grown
+
+
+def _bits_saved(right: int, wrong: int, bad: int, good: int) -> float:
+    """How much shorter the labels of a rule's rows become when told by the rule's precision, not by the share of all rows."""
+    told = lambda n, among, all_n: n * math.log2(n / among * (bad + good) / all_n) if n else 0.0
+    return told(right, right + wrong, bad) + told(wrong, right + wrong, good)
+
+
+def _strongest(rows: DataFrame, rules: list[list[Condition]], choices: int, min_precision: float, max_chance: float) -> list[Condition] | None:
+    """The rule that saves most bits beyond those that state it, of those that are precise and not found by chance."""
+    reject = F.sum(F.col("reject").cast("long"))
+    # The empty rule covers all rows.
+    found = _covered(rows, [*rules, []]).groupBy("rule").agg(reject.alias("bad"), F.count("*").alias("n")).collect()
+    counts = {r["rule"]: (r["bad"], r["n"] - r["bad"]) for r in found}
+    bad, good = counts.pop(len(rules), (0, 0))
+    # Stating a condition picks one of all possible ones; this also pays for having searched among them.
+    worth = {
+        i: _bits_saved(right, wrong, bad, good) - len(rules[i]) * math.log2(choices)
+        for i, (right, wrong) in counts.items()
+        if right and right >= min_precision * (right + wrong) and right * good > wrong * bad
+    }
+    best = max(worth, key=lambda i: (worth[i], -i), default=None)
+    return rules[best] if best is not None and worth[best] >= -math.log2(max_chance) else None
 
 
 def learn_decision_list(
-    labelled: DataFrame, columns: list[str], reject: str = "reject", min_precision: float = 0.95, min_rows: int = 10
+    labelled: DataFrame, columns: list[str], reject: str = "reject", min_precision: float = 0.95, max_chance: float = 0.01
 ) -> DecisionList:
     """Learn from ``labelled``: numeric ``columns`` and a boolean column that is true for rows to reject.
 
-    A rule enters the list only if at least ``min_precision`` of the pruning
-    rows it rejects were labelled so, and they number ``min_rows`` or more.
-    All labelled rows take part; rows with a null label do not, and a null
-    value meets no condition. Without labels of both kinds the list is empty
-    and keeps everything.
+    A rule enters the list only if at least ``min_precision`` of the labelled
+    rows it rejects were labelled so, and if a search among as many rules would
+    find one like it in labels without a pattern with a probability of at most
+    ``max_chance``. So a few rows suffice where rows to reject are rare and the
+    rule is simple. All labelled rows take part; rows with a null label do not,
+    and a null value meets no condition. Without labels of both kinds the list
+    is empty and keeps everything.
     """
     known = labelled.where(F.col(reject).isNotNull()).select(F.col(reject).cast("boolean").alias("reject"), *[F.col(c).cast("double").alias(c) for c in columns])
     shares = [(i + 0.5) / CUTS for i in range(CUTS)]
@@ -131,20 +176,13 @@ def learn_decision_list(
         known.withColumn("places", F.array(*[place(c) for c in columns])).withColumn("grows", F.pmod(F.xxhash64(*columns), F.lit(3)) > 0),
         "labelled_statistics",
     )
+    choices = 2 * sum(map(len, cuts.values()))
     rules: list[list[Condition]] = []
     while len(rules) < MAX_RULES:
         rest = rows.where(DecisionList(rules).keeps())
-        rule: list[Condition] = []
-        pure = False
-        while len(rule) < MAX_CONDITIONS and not pure:
-            condition, pure = _best_condition(rest.where(F.col("grows") & _all(rule)), columns, cuts)
-            if condition is None:
-                break
-            rule.append(condition)
-        if not rule:
-            break
-        rule, right, wrong = _pruned(rest.where(~F.col("grows")), rule)
-        if right < min_rows or right < min_precision * (right + wrong):
+        grown = _grown(rest.where("grows"), columns, cuts)
+        rule = _strongest(rest, grown, choices, min_precision, max_chance) if grown else None
+        if rule is None:
             break
         rules.append(rule)
     return DecisionList(rules)

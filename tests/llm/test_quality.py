@@ -44,6 +44,26 @@ def test_list_finds_the_rules_that_made_the_labels(spark):
     assert right >= 0.97 * len(rows)
 
 
+def test_few_labels_of_several_kinds_give_rules(spark):
+    rng = random.Random(2)
+    rows = [(rng.random(), rng.random(), rng.random(), False) for _ in range(340)]
+    rows += [(2 + rng.random(), rng.random(), rng.random(), True) for _ in range(18)]
+    rows += [(rng.random(), 2 + rng.random(), rng.random(), True) for _ in range(9)]
+    # Nothing sets these apart from the rows to keep.
+    rows += [(rng.random(), rng.random(), rng.random(), True) for _ in range(3)]
+    table = spark.createDataFrame(rows, "a double, b double, c double, reject boolean")
+    learned = decision_list.learn_decision_list(table, ["a", "b", "c"])
+    rejected = table.where(~learned.keeps())
+    assert rejected.where("a > 1.5 or b > 1.5").count() == 27 and rejected.count() == 27
+
+
+def test_labels_without_a_pattern_give_no_rule(spark):
+    rng = random.Random(3)
+    rows = [(rng.random(), rng.random(), rng.random() < 0.1) for _ in range(400)]
+    table = spark.createDataFrame(rows, "a double, b double, reject boolean")
+    assert decision_list.learn_decision_list(table, ["a", "b"]).rules == []
+
+
 def test_nothing_to_learn_keeps_everything(spark):
     table = spark.createDataFrame([(1.0, None), (2.0, False), (None, False)], "a double, reject boolean")
     for rows in (table, table.limit(0)):
