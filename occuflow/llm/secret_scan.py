@@ -24,7 +24,11 @@ CANDIDATE = rf"(?<!{KEY_CHARACTERS}){KEY_CHARACTERS}{{16,}}={{0,2}}"
 KNOWN_FORMATS = r"\b(A[KS]IA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9\-]{10,}|AIza[A-Za-z0-9_\-]{35})\b"
 HAS_CANDIDATE = rf"(?<!{KEY_CHARACTERS})(?={KEY_CHARACTERS}{{16}})[A-Za-z_+/.\-]*[0-9]|{KNOWN_FORMATS}"
 SECRET_NAMES = r"(?i)(token|secret|passw|pwd|credential|api.?key|access.?key|private.?key|auth)"
-EXAMPLE_NAMES = r"(?i)(test|example|sample|dummy|mock|fixture|docs?\b)"
+#: Where a word of an identifier begins or ends: ``test`` is a word of ``test_key`` and ``testKey``, not of ``latest``.
+_START, _END = r"((?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))", r"((?![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
+EXAMPLE_NAMES = rf"{_START}(?i:tests?|examples?|samples?|dummy|mocks?|fixtures?|docs?){_END}"
+#: The name that a value is assigned to, at the end of what stands before the value.
+OWN_NAME = r"([^\s=:]+)\s*[=:]+>?\s*[\"']?$"
 FEATURES = ["length", "transitions", "digit_share", "capital_share", "dictionary_share", "path_depth", "example_path", "secret_name", "example_name", "assigned", "quoted"]
 
 
@@ -83,7 +87,7 @@ def describe(candidates: DataFrame, words: DataFrame) -> DataFrame:
         F.size(F.split("path", "/")).cast("double").alias("path_depth"),
         number(F.col("path").rlike(EXAMPLE_NAMES)).alias("example_path"),
         number(F.col("before").rlike(SECRET_NAMES)).alias("secret_name"),
-        number(F.concat_ws(" ", "before", "value", "after").rlike(EXAMPLE_NAMES)).alias("example_name"),
+        number(F.concat_ws(" ", F.regexp_extract("before", OWN_NAME, 1), "value").rlike(EXAMPLE_NAMES)).alias("example_name"),
         number(F.col("before").rlike(r"[=:]\s*[\"']?$")).alias("assigned"),
         number(F.col("before").rlike(r"[\"']$") & F.col("after").rlike(r"^[\"']")).alias("quoted"),
     )
@@ -94,11 +98,12 @@ def conventional_label() -> Column:
 
     True for known key formats and for a value that is assigned to a name such
     as ``token`` or ``password``; false for plain numbers, host names and
-    values called examples.
+    values that their own name or they themselves call examples. Other words
+    beside a value do not count.
     """
     named = (F.col("secret_name") == 1) & (F.col("assigned") == 1)
     harmless = F.col("value").rlike(r"^[0-9.\-]+$|^([A-Za-z0-9\-]+\.)+[a-z]{2,}\.?$") | (F.col("example_name") == 1)
-    return F.when(harmless, False).when(named | F.col("value").rlike(KNOWN_FORMATS), True)
+    return F.when(F.col("value").rlike(KNOWN_FORMATS), True).when(harmless, False).when(named, True)
 
 
 def train_forest(findings: DataFrame, trees: int = 20, depth: int = 6, seed: int = 0) -> PipelineModel | None:

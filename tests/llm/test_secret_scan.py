@@ -40,6 +40,17 @@ def test_forest_removes_false_positives_on_held_out_texts(spark, words):
     assert {r.value for r in found} == {*secrets, *unseen}
 
 
+def test_words_beside_a_secret_do_not_make_it_an_example(spark, words):
+    aws = "AKIA" + "ABCDEFGHIJKLMNOP"
+    texts = [
+        f'token = "{FAKE}" a.92@mail2.example.com', f'latest token = "{FAKE}" contest', f"for example {aws} test",
+        f'test_token = "{FAKE}"', f'exampleToken: "{FAKE}"', f'latest_token = "{FAKE}"',
+    ]
+    candidates = secret_scan.secret_candidates(table(spark, texts), F.col("path")).where(F.col("value").isin(FAKE, aws))
+    found = secret_scan.describe(candidates, words).select("id", secret_scan.conventional_label()).collect()
+    assert dict(map(tuple, found)) == {0: True, 1: True, 2: True, 3: False, 4: False, 5: True}
+
+
 def test_reviews_overrule_convention(spark, words):
     texts = [f'token = "{FAKE[:-1]}{i}"' for i in range(9)]
     reviewed = spark.createDataFrame([(f"{FAKE[:-1]}{i}", False) for i in range(9)], "value string, is_secret boolean")
