@@ -1,7 +1,8 @@
 """Secret scanning: candidate strings, and a random forest that removes false positives.
 
 A candidate is a run of 16 or more characters as keys and tokens have them,
-with a digit in it or in a known key format. Each is described by its length, the transitions between
+with a digit in it or in a known key format, or any value that is assigned to
+a name such as ``password``. Each is described by its length, the transitions between
 kinds of characters, the share of it that a dictionary knows, the path of its
 document and the words beside it. The forest learns from labelled findings
 which of them are secrets.
@@ -23,7 +24,16 @@ CANDIDATE = rf"(?<!{KEY_CHARACTERS}){KEY_CHARACTERS}{{16,}}={{0,2}}"
 #: Published formats of access keys, which show what they are without a name beside them.
 KNOWN_FORMATS = r"\b(A[KS]IA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9\-]{10,}|AIza[A-Za-z0-9_\-]{35})\b"
 HAS_CANDIDATE = rf"(?<!{KEY_CHARACTERS})(?={KEY_CHARACTERS}{{16}})[A-Za-z_+/.\-]*[0-9]|{KNOWN_FORMATS}"
-SECRET_NAMES = r"(?i)(token|secret|passw|pwd|credential|api.?key|access.?key|private.?key|auth)"
+#: Secretaries, authors and authorities are no secrets; authorizations are.
+SECRET_NAMES = r"(?i)(token|secret(?!ar)|passw|pwd|credential|api.?key|access.?key|private.?key|auth(?!or(?!i[sz])))"
+#: From a secret's name to its value, and the value: in quotes, or up to the next white space without closing marks.
+_TO_VALUE = rf"{SECRET_NAMES}[\w.\-]*+[\"'\])]*+\s*+[=:]+>?"
+_QUOTED = r"\s*+(?:\"[^\"\n](?:[^\n]*?[^\\\n])??(?=\")|'[^'\n](?:[^\n]*?[^\\\n])??(?='))"
+_PLAIN = r"[ \t]*+(?![\"'])\S*[^\s,;)\]}\"']"
+NAMED_VALUE = rf"{_TO_VALUE}(?:{_QUOTED}|{_PLAIN})"
+BEFORE_VALUE = rf"^{_TO_VALUE}\s*+[\"']?"
+#: Values that stand for another one or for none.
+PLACEHOLDERS = r"^(?i:none|null|nil|true|false|undefined|str|string|bytes)$|^[$%]?[{<(].*[})>]$|\w\("
 #: Where a word of an identifier begins or ends: ``test`` is a word of ``test_key`` and ``testKey``, not of ``latest``.
 _START, _END = r"((?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))", r"((?![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
 EXAMPLE_NAMES = rf"{_START}(?i:tests?|examples?|samples?|dummy|mocks?|fixtures?|docs?){_END}"
@@ -32,15 +42,8 @@ OWN_NAME = r"([^\s=:]+)\s*[=:]+>?\s*[\"']?$"
 FEATURES = ["length", "transitions", "digit_share", "capital_share", "dictionary_share", "path_depth", "example_path", "secret_name", "example_name", "assigned", "quoted"]
 
 
-def secret_candidates(documents: DataFrame, path: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every candidate of the whole texts: id, ``place`` (number of its word), value, before, after and path.
-
-    ``before`` holds the two words in front and what stands before the value
-    in its own word; ``after`` the rest of the word and the next one.
-    """
-    texts = documents.where(F.col(text_column).rlike(HAS_CANDIDATE)).select(
-        F.col(id_column).alias("id"), F.coalesce(path.cast("string"), F.lit("")).alias("path"), F.split(text_column, r"\s+").alias("words")
-    )
+def _long_values() -> Column:
+    """The candidates of ``words`` that their own form shows."""
     # Two empty words in front and one behind give every word its neighbours.
     n = F.size("words")
     padded = F.concat(F.array(F.lit(""), F.lit("")), "words", F.array(F.lit("")))
@@ -48,17 +51,64 @@ def secret_candidates(documents: DataFrame, path: Column, id_column: str = "doc_
         padded.alias("second"), F.slice(padded, 2, n + 2).alias("first"), F.slice(padded, 3, n + 1).alias("word"), F.slice(padded, 4, n).alias("next")
     )
     numbered = F.transform(beside, lambda w, i: F.struct(i.alias("place"), w["second"].alias("second"), w["first"].alias("first"), w["word"].alias("word"), w["next"].alias("next")))
-    found = texts.select("id", "path", F.explode(F.filter(numbered, lambda w: w["word"].rlike(HAS_CANDIDATE))).alias("at"))
-    values = F.array_distinct(F.regexp_extract_all("at.word", F.lit(CANDIDATE), F.lit(0)))
-    return (
-        found.withColumn("value", F.explode(values))
-        .where(F.col("value").rlike("[0-9]") | F.col("value").rlike(KNOWN_FORMATS))
-        .select(
-            "id", "at.place", "value", "path",
-            F.concat_ws(" ", "at.second", "at.first", F.expr("substring_index(at.word, value, 1)")).alias("before"),
-            F.concat_ws(" ", F.expr("substring_index(at.word, value, -1)"), "at.next").alias("after"),
+    values = lambda w: F.filter(F.array_distinct(F.regexp_extract_all(w["word"], F.lit(CANDIDATE), F.lit(0))), _shows_itself)
+    around = lambda w, value: F.struct(
+        w["place"].alias("place"),
+        value.alias("value"),
+        F.concat_ws(" ", w["second"], w["first"], F.call_function("substring_index", w["word"], value, F.lit(1))).alias("before"),
+        F.concat_ws(" ", F.call_function("substring_index", w["word"], value, F.lit(-1)), w["next"]).alias("after"),
+    )
+    found = F.filter(numbered, lambda w: w["word"].rlike(HAS_CANDIDATE))
+    return F.flatten(F.transform(found, lambda w: F.transform(values(w), lambda value: around(w, value))))
+
+
+def _shows_itself(value: Column) -> Column:
+    return value.rlike(rf"^{KEY_CHARACTERS}{{16,}}={{0,2}}$") & (value.rlike("[0-9]") | value.rlike(KNOWN_FORMATS))
+
+
+def _named_values() -> Column:
+    """The other values in ``text`` that are assigned to a secret's name, from ``hits`` and the ``gaps`` around them."""
+    breaks = lambda text: F.regexp_count(text, F.lit(r"\s+"))
+    word = lambda i: F.coalesce(F.get("words", i), F.lit(""))
+    parts = F.arrays_zip(F.col("gaps").alias("gap"), F.col("hits").alias("hit"), F.slice("gaps", 2, F.size("gaps")).alias("rest"))
+    lengths = F.transform(parts, lambda p: breaks(p["gap"]) + F.coalesce(breaks(p["hit"]), F.lit(0)))
+    # The number of the word in which each gap begins.
+    starts = F.aggregate(lengths, F.array(F.lit(0)), lambda done, length: F.concat(done, F.array(F.element_at(done, -1) + length)))
+
+    def around(p: Column) -> Column:
+        head = F.regexp_extract(p["hit"], BEFORE_VALUE, 0)
+        value = F.substring(p["hit"], F.length(head) + 1, F.length(p["hit"]))
+        place = p["start"] + breaks(p["gap"]) + breaks(head)
+        own_word = F.regexp_extract(F.concat(F.element_at(F.split(p["gap"], r"\s+"), -1), head), r"(?<!\S)\S*$", 0)
+        return F.struct(
+            place.alias("place"),
+            value.alias("value"),
+            F.concat_ws(" ", word(place - 2), word(place - 1), own_word).alias("before"),
+            F.concat_ws(" ", F.regexp_extract(p["rest"], r"^\S*", 0), word(place + breaks(value) + 1)).alias("after"),
         )
+
+    placed = F.zip_with(parts, starts, lambda p, start: F.struct(p["gap"].alias("gap"), p["hit"].alias("hit"), p["rest"].alias("rest"), start.alias("start")))
+    return F.filter(F.transform(F.filter(placed, lambda p: p["hit"].isNotNull()), around), lambda found: ~_shows_itself(found["value"]))
+
+
+def secret_candidates(documents: DataFrame, path: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Every candidate of the whole texts: id, ``place`` (number of its first word), value, before, after and path.
+
+    ``before`` holds the two words in front and what stands before the value
+    in its own word; ``after`` the rest of the word and the next one. A value
+    assigned to a secret's name counts whatever its length and characters; in
+    quotes it can have several words.
+    """
+    text = F.col(text_column)
+    texts = documents.where(text.rlike(HAS_CANDIDATE) | text.rlike(NAMED_VALUE)).select(
+        F.col(id_column).alias("id"),
+        F.coalesce(path.cast("string"), F.lit("")).alias("path"),
+        F.split(text, r"\s+").alias("words"),
+        F.regexp_extract_all(text, F.lit(NAMED_VALUE), F.lit(0)).alias("hits"),
+        F.split(text, NAMED_VALUE).alias("gaps"),
     )
+    named = F.when(F.size("hits") > 0, _named_values()).otherwise(F.array().cast("array<struct<place:int,value:string,before:string,after:string>>"))
+    return texts.select("id", "path", F.explode(F.concat(_long_values(), named)).alias("at")).select("id", "at.place", "at.value", "path", "at.before", "at.after")
 
 
 def dictionary(texts: DataFrame, text_column: str = "text") -> DataFrame:
@@ -96,14 +146,20 @@ def describe(candidates: DataFrame, words: DataFrame) -> DataFrame:
 def conventional_label() -> Column:
     """A label for findings that nobody has reviewed, where convention leaves no doubt; else null.
 
-    True for known key formats and for a value that is assigned to a name such
-    as ``token`` or ``password``; false for plain numbers, host names and
-    values that their own name or they themselves call examples. Other words
-    beside a value do not count.
+    True for known key formats and for a value in quotes or of a key's form
+    that is assigned to a name such as ``token`` or ``password``; false for
+    placeholders, for values that their own name or they themselves call
+    examples, and for plain numbers and host names without such a name. Other
+    words beside a value do not count.
     """
+    value = F.col("value")
     named = (F.col("secret_name") == 1) & (F.col("assigned") == 1)
-    harmless = F.col("value").rlike(r"^[0-9.\-]+$|^([A-Za-z0-9\-]+\.)+[a-z]{2,}\.?$") | (F.col("example_name") == 1)
-    return F.when(F.col("value").rlike(KNOWN_FORMATS), True).when(harmless, False).when(named, True)
+    plain = value.rlike(r"^[0-9.\-]+$|^([A-Za-z0-9\-]+\.)+[a-z]{2,}\.?$")
+    return (
+        F.when(value.rlike(KNOWN_FORMATS), True)
+        .when((F.col("example_name") == 1) | value.rlike(PLACEHOLDERS) | (plain & ~named), False)
+        .when(named & ~plain & ((F.col("quoted") == 1) | _shows_itself(value)), True)
+    )
 
 
 def train_forest(findings: DataFrame, trees: int = 20, depth: int = 6, seed: int = 0) -> PipelineModel | None:
@@ -146,11 +202,19 @@ def scan_secrets(
 
 
 def redact(documents: DataFrame, findings: DataFrame, id_column: str = "doc_id", text_column: str = "text", mark: str = "[secret]") -> DataFrame:
-    """Replace every confirmed secret in its document's text by ``mark``; other documents stay as they are."""
+    """Replace every confirmed secret in its document's text by ``mark``; other documents stay as they are.
+
+    A secret of fewer than 16 characters, which can be part of ordinary words,
+    is replaced only where no letter or digit adjoins it.
+    """
     secrets = findings.where("is_secret").groupBy(F.col(id_column).alias("secret_id")).agg(F.collect_set("value").alias("secret_values"))
     # A secret that contains another one goes first.
     longest_first = F.reverse(F.array_sort(F.transform("secret_values", lambda v: F.struct(F.length(v).alias("size"), v.alias("value")))))
-    cleaned = F.aggregate(longest_first, F.col(text_column), lambda text, secret: F.replace(text, secret["value"], F.lit(mark)))
+    literal = lambda value: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+    without = lambda text, secret: F.when(secret["size"] < 16, F.regexp_replace(text, literal(secret["value"]), F.lit(mark))).otherwise(
+        F.replace(text, secret["value"], F.lit(mark))
+    )
+    cleaned = F.aggregate(longest_first, F.col(text_column), without)
     return (
         documents.join(secrets, documents[id_column] == secrets["secret_id"], "left")
         .withColumn(text_column, F.when(F.col("secret_id").isNull(), F.col(text_column)).otherwise(cleaned))

@@ -27,6 +27,26 @@ def test_candidates_with_their_neighbours(spark):
     assert [len(r.value) for r in found if r.id == 5] == [50_001]
 
 
+def test_every_value_of_a_secret_name_is_a_candidate(spark):
+    # Made-up passwords.
+    texts = [
+        'set password = "hunter2pass" now', "a db_password: correct,\nb", 'PWD="correct horse  battery" end', "x passwd=p@ss!w$rd; token='a'",
+        "the author: Jane", 'password = ""', f'token = "{FAKE}"', 'secret =\n"two"',
+    ]
+    found = secret_scan.secret_candidates(table(spark, texts), F.col("path")).collect()
+    assert sorted((r.id, r.place, r.value, r.before, r.after) for r in found) == [
+        (0, 3, "hunter2pass", 'password = "', '" now'), (1, 2, "correct", "a db_password: ", ", b"), (2, 0, "correct horse  battery", '  PWD="', '" end'),
+        (3, 1, "p@ss!w$rd", " x passwd=", "; token='a'"), (3, 2, "a", "x passwd=p@ss!w$rd; token='", "' "), (6, 2, FAKE, 'token = "', '" '),
+        (7, 2, "two", 'secret = "', '" '),
+    ]
+
+
+def test_short_secrets_leave_other_words_whole(spark):
+    findings = spark.createDataFrame([(0, "art", True), (0, r"a\Eb$", True)], "doc_id long, value string, is_secret boolean")
+    found = secret_scan.redact(table(spark, [r"password='art' starts a\Eb$ party"]), findings)
+    assert found.first().text == "password='[secret]' starts [secret] party"
+
+
 def test_forest_removes_false_positives_on_held_out_texts(spark, words):
     rng = random.Random(8)
     key = lambda: "".join(rng.choices("0123456789abcdef", k=40))
