@@ -16,23 +16,35 @@ from occuflow.session import materialize
 from occuflow.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a key of each row, since ids can be repeated or null; written once, so that the keys stay."""
+    return materialize(docs.withColumn("row", F.monotonically_increasing_id()), "numbered_documents")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail the quality limits or a learned quality rule."""
-    judged = quality_rules.judged_documents(docs, read_table(spark, tables_dir, "labels"))
-    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Drop documents that fail the quality limits or a learned quality rule, each row by its own text."""
+    rows = _numbered(docs)
+    labels = rows.select("row", "doc_id").join(read_table(spark, tables_dir, "labels"), "doc_id").select("row", "quality")
+    judged = quality_rules.judged_documents(rows, labels, id_column="row")
+    return rows.join(judged.where("kept").select("row"), "row", "left_semi").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs, n_words=5, percent=80)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of each group of near duplicates: that with the smallest id."""
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicate_groups(rows, id_column="row", n_words=5, percent=80)
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(smallest).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Blank out secrets; the documents stay."""
+    rows = _numbered(docs)
     words = secret_scan.dictionary(read_table(spark, tables_dir, "benchmark"))
-    findings = secret_scan.scan_secrets(docs, F.col("source"), words)
-    return secret_scan.redact(docs, findings).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    findings = secret_scan.scan_secrets(rows, F.col("source"), words, id_column="row")
+    cleaned = secret_scan.redact(rows, findings, id_column="row").select(*docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
