@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from occuflow.llm import (
     archive,
+    filter_audit,
     language_id,
+    lexical_search,
     mixing,
     near_duplicates,
     packing,
@@ -20,6 +22,7 @@ from occuflow.llm import (
     secret_scan,
     token_counts,
     token_matrices,
+    token_trees,
     vector_search,
 )
 from occuflow.session import run_folder
@@ -126,3 +129,29 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     examples = documents.where("not held_out").select(F.col("doc_id").alias("id"), "text", "lang")
     model = language_id.train_language_model(examples)
     return language_id.with_language(documents, F.col("text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document and decode it again; digests of both stand for the whole texts."""
+    encoded = token_trees.tokenized(read_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, in all 120 orders.
+
+    A: too short; B: repetitive; C: many capitals; D: symbols; E: a copy.
+    """
+    documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit_orders(filter_audit.failure_counts(documents, labels, "source"), "ABCDE")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents whose words match each benchmark item best."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)
