@@ -15,7 +15,7 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from occuflow.llm.texts import slices
@@ -40,10 +40,13 @@ def text_failures(text: str) -> int:
     )
 
 
-@F.pandas_udf("int")
-def _failures(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in batches:
-        yield pd.Series([text_failures(text) for part in slices(batch) for text in part], dtype="int32")
+def _failures(text: Column) -> Column:
+    @F.pandas_udf("int")
+    def failures(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([text_failures(text) for part in slices(batch) for text in part], dtype="int32")
+
+    return failures(text)
 
 
 def failure_counts(documents: DataFrame, labels: DataFrame, part_column: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -145,9 +145,10 @@ def _search(statistics: Statistics, queries: list[np.ndarray], k: int):
     """Answers all queries from the documents of one task."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches([b for b in batches if b.num_rows])
-        if not table.num_rows:
+        filled = [b for b in batches if b.num_rows]
+        if not filled:
             return
+        table = pa.Table.from_batches(filled)
         ids, lengths = (table.column(c).to_numpy() for c in ("id", "length"))
         sizes = pc.list_value_length(table.column("terms")).to_numpy()
         term, count = (table.column(c).combine_chunks().flatten().to_numpy().astype(np.int64) for c in ("terms", "counts"))
