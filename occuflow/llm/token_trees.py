@@ -5,12 +5,17 @@ by side, and neighbours are then joined pair by pair. Tokens next to a cut can
 be wrong, so a window around it is encoded again. The window grows until its
 tokens agree with those of both sides; from there on each side is right as it
 is, because byte-pair encoding depends on nothing but neighbouring tokens.
+
+Short texts need no tree. Where a tokenizer gives blanks no tokens, each of
+their words is encoded once and remembered.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +26,7 @@ from occuflow.llm.texts import BATCH_CHARS, slices
 
 PIECE_CHARS = 16_384
 WINDOW_CHARS = 256  # on each side of a cut, at first; a quarter of it has to agree
+REMEMBERED = 500_000  # words whose tokens a task keeps; past it the memory starts afresh
 LONGEST_SPECIAL = 64  # characters; a special token across a cut lies inside the smallest window
 
 
@@ -54,10 +60,29 @@ class TreeEncoder:
             raise ValueError("special tokens must fit into half a window")
         self.piece_chars, self.window_chars = piece_chars, window_chars
 
+        one, other, *blank = (self._ids([text])[0] for text in ("a", "b", " ", "\n", "a b", "a\nb", " b "))
+        self.drops_blanks = blank == [b"", b"", one + other, one + other, other]
+        self.known: dict[str, bytes] = {}
+
     def _encoded(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch(texts, add_special_tokens=False)
 
-    def _pieces(self, text: str, cuts: list[int], encodings: list) -> list[Piece]:
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("i", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _short(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of texts that are one piece each."""
+        if not self.drops_blanks:
+            return [np.frombuffer(ids, np.int32) for ids in self._ids(texts)]
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        distinct = set().union(*words)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = list(distinct - self.known.keys())
+        self.known.update(zip(new, self._ids(new)))
+        return [np.frombuffer(b"".join([self.known[word] for word in own]), np.int32) for own in words]
+
+    def _pieces(self, text: str, cuts: list[int], encodings: Iterable) -> list[Piece]:
         return [
             Piece(start, end, np.array(found.ids, np.int32), np.array(found.offsets, np.int64).reshape(-1, 2) + start)
             for start, end, found in zip(cuts, cuts[1:], encodings)
@@ -65,20 +90,23 @@ class TreeEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
+        long = [i for i, text in enumerate(texts) if len(text) > self.piece_chars]
+        found = dict(zip(long, self._trees([texts[i] for i in long])))
+        short = iter(self._short([text for text in texts if len(text) <= self.piece_chars]))
+        return [found[i] if i in found else next(short) for i in range(len(texts))]
+
+    def _trees(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of texts of several pieces, joined two by two until one is left."""
         cuts = [self._cuts(len(text)) for text in texts]
-        encodings = self._encoded([text[a:b] for text, own in zip(texts, cuts) for a, b in zip(own, own[1:])])
-        trees, first = [], 0
-        for text, own in zip(texts, cuts):
-            part = encodings[first : first + len(own) - 1]
-            first += len(part)
-            trees.append(self._pieces(text, own, part) if len(part) > 1 else part)
+        encodings = iter(self._encoded([text[a:b] for text, own in zip(texts, cuts) for a, b in zip(own, own[1:])]))
+        trees = [self._pieces(text, own, islice(encodings, len(own) - 1)) for text, own in zip(texts, cuts)]
         while any(len(tree) > 1 for tree in trees):
             pairs = [(i, j) for i, tree in enumerate(trees) for j in range(0, len(tree) - 1, 2)]
             joined = self._joined([(texts[i], trees[i][j], trees[i][j + 1]) for i, j in pairs])
             for i, tree in enumerate(trees):
                 if len(tree) > 1:
                     trees[i] = [next(joined) for _ in range(len(tree) // 2)] + tree[len(tree) // 2 * 2 :]
-        return [np.asarray(tree[0].ids, np.int32) for tree in trees]
+        return [tree[0].ids for tree in trees]
 
     def _cuts(self, length: int) -> list[int]:
         """Where the pieces of a text begin and end; their number is a power of two."""
@@ -134,7 +162,7 @@ class TreeEncoder:
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         """The library's text for each list of ids, special tokens included."""
-        return self.tokenizer.decode_batch([own.tolist() for own in ids], skip_special_tokens=False)
+        return [self.tokenizer.decode(own.tolist(), skip_special_tokens=False) for own in ids]
 
 
 def _same(one: Piece, some: slice, other: Piece, others: slice) -> bool:

@@ -14,11 +14,12 @@ def encoder():
     return token_trees.TreeEncoder(WORDS, piece_chars=300, window_chars=128)
 
 
-def test_joined_pieces_equal_the_tokenizer_on_random_texts(encoder):
+def test_joined_pieces_equal_the_tokenizer_on_random_texts(encoder, monkeypatch):
+    monkeypatch.setattr(token_trees, "REMEMBERED", 100)
     rng = random.Random(7)
     texts = ["".join(rng.choices(rng.sample(PARTS, rng.randint(1, 5)), k=rng.randint(0, 1500))) for _ in range(300)]
     direct = [found.ids for found in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert [ids.tolist() for ids in encoder.encode(texts)] == direct
+    assert [ids.tolist() for i in range(0, 300, 50) for ids in encoder.encode(texts[i : i + 50])] == direct
 
 
 def test_window_grows_over_one_word_without_end(encoder):
