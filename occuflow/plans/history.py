@@ -35,7 +35,7 @@ def room_latest_readings(spark: SparkSession, tables_dir: str, table: str | None
 
     The merge keeps, per room and measure group, the reading with the greatest
     (timestamp, offset) of the table and the new input, so late data never
-    overwrites newer values. The merged state is written as a new version.
+    overwrites newer values.
     """
     from occuflow.streaming.latest_state import read_latest_state, upsert_latest_state
 

@@ -15,9 +15,7 @@ from occuflow.plans.inputs import decoded_once, readings
 from occuflow.sources.tables import site_frame_sizes
 from occuflow.schemas import PREDICTION_COLUMNS, PREDICTION_TOPIC
 from occuflow.session import materialize, run_folder
-from occuflow.sources import store, tables, topic_log, versioned
-
-LIVE_VIEW_SCHEMA = store.STORE_SCHEMA.rsplit(",", 1)[0] + ", is_occupied boolean"
+from occuflow.sources import store, tables, topic_log
 
 FRAME_ELEMENT = (
     "array<struct<timestamp:string,room_id:string,temperature:double,humidity:double,"
@@ -183,13 +181,12 @@ def audit_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_view_job(spark: SparkSession, tables_dir: str, snapshot: str | None = None) -> DataFrame:
     """The live dashboard table: each site's latest accepted frame with an occupied flag.
 
-    Each refresh writes a new version of the snapshot table at ``snapshot``,
-    which replaces the previous one for readers.
+    Each refresh adds the new rows to the snapshot table at ``snapshot`` and
+    takes back those of earlier frames.
     """
     snapshot = snapshot or f"{run_folder(spark, 'live_view_job')}/snapshot"
-    view = history.latest_frame_rows(predictions(spark, tables_dir))
-    versioned.replace_all(view, snapshot)
-    return versioned.read(spark, snapshot, LIVE_VIEW_SCHEMA)
+    store.refresh_view(history.latest_frame_rows(predictions(spark, tables_dir)), snapshot)
+    return history.latest_frame_rows(store.read_store(spark, snapshot).drop("reading_date"))
 
 
 def prediction_messages(spark: SparkSession, tables_dir: str, score: Score = scoring.score_standin) -> DataFrame:

@@ -90,11 +90,11 @@ def light_poll_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def light_source_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Light levels that differ between API polls and the luxmeter topic, per room and minute."""
+def polled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every measurement of every successful poll, not only the last of each."""
     polls = tables.read_table(spark, tables_dir, "light_polls").where(F.col("http_status") == 200)
     resp = F.from_json("body", RESPONSE_SCHEMA)
-    points = polls.select(
+    return polls.select(
         "site_id", "polled_at", "poll_id", resp.getField("room_id").alias("room_id"),
         F.explode(resp.getField("measurements")).alias("m"),
     ).select(
@@ -105,6 +105,11 @@ def light_source_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "polled_at",
         "poll_id",
     ).where(F.col("room_id").isNotNull() & F.col("timestamp").isNotNull())
+
+
+def light_source_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Light levels that differ between API polls and the luxmeter topic, per room and minute."""
+    points = polled_points(spark, tables_dir)
     poll_side = points.groupBy("site_id", "room_id", "timestamp").agg(
         F.max_by("light_level", F.struct("polled_at", "poll_id")).alias("poll_light")
     )

@@ -78,8 +78,8 @@ def push_ingest_job(spark: SparkSession, tables_dir: str, folder: str | None = N
     return recs.select("request_id", "record_no", "topic", "key", "value")
 
 
-def push_topic_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pushed readings that the topic log holds a different number of times."""
+def pushed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted CO2 and humidity records decoded as topic messages; the offset is the request's id, ``msg_ts`` its arrival."""
     recs = push_records(unwrap_requests(tables.read_table(spark, tables_dir, "push_requests")))
     as_messages = recs.select(
         F.col("key").cast("binary").alias("key"),
@@ -89,7 +89,11 @@ def push_topic_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("request_id").alias("offset"),
         F.col("received_at").alias("timestamp"),
     ).where(F.col("topic").isin(CO2_TOPIC, HUMIDITY_TOPIC))
-    sites = tables.sites(spark, tables_dir)
+    return decode.decode_messages(as_messages, tables.sites(spark, tables_dir))
+
+
+def push_topic_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pushed readings that the topic log holds a different number of times."""
 
     def identities(decoded: DataFrame, side: str) -> DataFrame:
         rows = decoded.where(
@@ -97,7 +101,7 @@ def push_topic_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).select("topic", "site_id", F.inline("readings"))
         return rows.groupBy("topic", "site_id", "timestamp", "room_id").agg(F.count("*").alias(side))
 
-    pushed = identities(decode.decode_messages(as_messages, sites), "pushed")
+    pushed = identities(pushed_messages(spark, tables_dir), "pushed")
     logged = identities(decoded_log(spark, tables_dir), "logged")
     pushing_sites = pushed.select("site_id").distinct()
     logged = logged.join(pushing_sites, "site_id", "left_semi")

@@ -1,25 +1,29 @@
-"""The latest-state table: upserts in batch and per micro-batch."""
+"""The latest-state table: upserts in batch and per micro-batch.
+
+Updates are appended as plain Parquet and merged when the table is read. The
+merge keeps the greatest (timestamp, offset) per room and measure group, so it
+does not matter in which order updates arrive or whether one arrives twice.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from occuflow.operators import history
-from occuflow.sources import versioned
 
 
 def read_latest_state(spark: SparkSession, table: str) -> DataFrame:
     """The current per-room latest-state structs (empty when the table is new)."""
-    return versioned.read(spark, table, history.LATEST_STATE_SCHEMA)
+    try:
+        updates = spark.read.schema(history.LATEST_STATE_SCHEMA).parquet(table)
+    except AnalysisException:
+        updates = spark.createDataFrame([], history.LATEST_STATE_SCHEMA)
+    return history.merge_latest_state(updates)
 
 
 def upsert_latest_state(updates: DataFrame, table: str) -> None:
-    """Merge per-room latest-state structs into the table at ``table``.
-
-    The merge keeps, per room and measure group, the greater (timestamp,
-    offset) of the current state and the update, and is written as a new
-    version of the table; older versions stay as they are.
-    """
-    spark = updates.sparkSession
-    merged = history.merge_latest_state(read_latest_state(spark, table).unionByName(updates))
-    versioned.replace_all(merged, table)
+    """Append the rooms whose latest state ``updates`` change."""
+    held = read_latest_state(updates.sparkSession, table)
+    merged = history.merge_latest_state(held.unionByName(updates.select(*held.columns)))
+    merged.subtract(held).write.mode("append").parquet(table)

@@ -30,6 +30,14 @@ def test_thermo_rows_from_bodies(spark):
     assert rows[0]["file_minute"] == dt.datetime(2024, 1, 1, 0, 0)
 
 
+def test_quoted_line_breaks_and_many_columns(spark):
+    extra = ",".join(f"c{i}" for i in range(20))
+    body = f'{extra},room_id,,temperature,timestamp\r\n{"," * 19},"ro\n""o"",m",7,70.5,2024-01-01T00:00:00\r\n\r\n{"," * 20}hall,,"1e1",later'
+    rows = thermo_files.thermo_rows(spark.createDataFrame([("smart_thermo/gw/tc/x.csv", body), ("empty.csv", "")], "path string, body string"))
+    found = [(r["line_no"], r["room_id"], r["temperature"], r["timestamp"]) for r in rows.collect()]
+    assert found == [(1, 'ro\n"o",m', 70.5, dt.datetime(2024, 1, 1)), (3, "hall", 10.0, None)]
+
+
 def test_thermo_messages_on_time_and_late(spark):
     msgs = {r["path"]: r for r in thermo.thermo_messages(_files(spark)).collect()}
     first = msgs["smart_thermo/gw-a/tc-main/2024-01-01T00:00:00.csv"]

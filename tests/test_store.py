@@ -3,7 +3,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from occuflow.plans import occupancy
-from occuflow.sources import store, topic_log, versioned
+from occuflow.sources import store, topic_log
 
 
 def rows(spark, *times, occupancy=1):
@@ -31,14 +31,30 @@ def test_replacing_a_date_clears_it_when_nothing_is_left(spark, tmp_path):
     assert held(spark, path) == {"2024-01-02T09:00:00": 0, "2024-01-03T08:00:00": 1}
 
 
-def test_newest_commit_is_found_without_opening_the_others(spark, tmp_path, monkeypatch):
-    path, looked = str(tmp_path / "table"), []
-    for i in range(9):
-        versioned.replace_all(spark.createDataFrame([(i,)], "i int"), path)
-    exists = versioned._exists
-    monkeypatch.setattr(versioned, "_exists", lambda s, p: looked.append(p) or exists(s, p))
-    assert [r.i for r in versioned.read(spark, path, "i int").collect()] == [8]
-    assert len(looked) <= 9
+def test_revisions_take_rows_back_and_repeats_change_nothing(spark, tmp_path):
+    path = str(tmp_path / "store")
+    early, late, other = "2024-01-01T08:00:00", "2024-01-01T09:00:00", "2024-01-02T08:00:00"
+    store.append_new(rows(spark, early, other), path)
+    revisions = rows(spark, early).withColumn("action", F.lit("retract")).union(rows(spark, late, occupancy=0).withColumn("action", F.lit("add")))
+    for _ in range(2):
+        store.apply_revisions(revisions, path)
+        assert held(spark, path) == {late: 0, other: 1}
+        assert store.read_ledger(spark, path).count() == 4
+    store.append_new(rows(spark, early), path)  # a repeated delivery does not undo the retraction
+    assert held(spark, path) == {late: 0, other: 1}
+    store.apply_revisions(rows(spark, early, other, occupancy=0).withColumn("action", F.lit("add")), path)
+    assert held(spark, path) == {early: 0, late: 0, other: 0}
+
+
+def test_a_write_reads_only_its_own_dates(spark, tmp_path):
+    path = str(tmp_path / "store")
+    store.append_new(rows(spark, "2024-01-01T08:00:00", "2024-01-02T08:00:00"), path)
+    (broken,) = (tmp_path / "store" / "reading_date=2024-01-01").glob("*.parquet")
+    broken.write_bytes(b"not a table")
+    broken.with_name(f".{broken.name}.crc").unlink()
+    store.append_new(rows(spark, "2024-01-02T09:00:00"), path)
+    found = spark.read.schema(store.LEDGER_SCHEMA).parquet(path).where("reading_date = '2024-01-02'")
+    assert found.count() == 2
 
 
 def test_publications_append_and_repeats_add_nothing(spark, tmp_path):
