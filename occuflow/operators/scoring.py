@@ -28,6 +28,20 @@ def score_standin(rows: DataFrame) -> DataFrame:
     return rows.withColumn("occupancy", standin_occupancy(F.col("light_level"), F.col("co2")))
 
 
+def standin_model():
+    """The stand-in rule as a ``PipelineModel``, to stand wherever a fitted model can."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import SQLTransformer
+
+    rule = "SELECT *, CASE WHEN light_level + co2 / 4 >= 400 THEN 1D ELSE 0D END AS prediction FROM __THIS__"
+    return PipelineModel([SQLTransformer(statement=rule)])
+
+
+def with_prediction(rows: DataFrame, model, name: str) -> DataFrame:
+    """The rows with the 0/1 prediction of any fitted Spark ML model as column ``name``."""
+    return model.transform(rows).select(*rows.columns, F.col("prediction").cast("int").alias(name))
+
+
 def assemble_features(rows: DataFrame, output: str = "features") -> DataFrame:
     """Add a feature vector in ``FEATURES`` order (MLlib's VectorAssembler, JVM-side)."""
     from pyspark.ml.feature import VectorAssembler
