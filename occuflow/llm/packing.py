@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ROUND = 500_000  # documents packed together
 
@@ -156,13 +157,13 @@ def pack_documents(lengths: DataFrame, sizes: Sequence[int] = (512, 1024, 2048,
         task, opened = TaskContext.get().partitionId() << 32, 0
         for frame in rounds(batches):
             # The order of arrival must not matter if a lost task runs again.
-            frame = frame.fillna({"n_tokens": 0}).sort_values(["doc_id", "n_tokens"], ignore_index=True)
+            frame = frame.sort_values(["unnamed", "doc_id", "n_tokens"], ignore_index=True)
             owner, offset, part = split_lengths(frame["n_tokens"].to_numpy(np.int64), max(sizes))
             bins, starts, sized = pack_variable(part, sizes)
-            ids = frame["doc_id"]
+            ids = frame["doc_id"].astype("Int64").mask(frame["unnamed"])
             yield pd.DataFrame(
                 {
-                    "doc_id": ids.to_numpy()[owner], "doc_offset": offset, "n_tokens": part,
+                    "doc_id": ids.array.take(owner), "doc_offset": offset, "n_tokens": part,
                     "sequence_id": task + opened + bins, "sequence_start": starts, "sequence_size": sized[bins],
                 }
             )
@@ -170,6 +171,10 @@ def pack_documents(lengths: DataFrame, sizes: Sequence[int] = (512, 1024, 2048,
             yield pd.DataFrame({"doc_id": empty, "doc_offset": 0, "n_tokens": 0, "sequence_id": None, "sequence_start": None, "sequence_size": None})
             opened += len(sized)
 
-    return lengths.select("doc_id", "n_tokens").mapInPandas(
+    # Whole columns without nulls, since pandas would turn numbers beside a null into floats.
+    whole = lengths.select(
+        F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), F.col("doc_id").isNull().alias("unnamed")
+    )
+    return whole.mapInPandas(
         pack, "doc_id long, doc_offset long, n_tokens long, sequence_id long, sequence_start long, sequence_size long"
     )

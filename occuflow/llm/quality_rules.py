@@ -24,11 +24,14 @@ MEASURES: dict[str, Column | str] = {
 }
 
 
-def judged_documents(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def judged_documents(
+    documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", labelled_by: str | None = None
+) -> DataFrame:
     """Judge every document by its whole text.
 
     ``labels`` (id, ``quality``: 1 good, 0 bad) covers some of the documents;
-    the list is learned from all of them. Returns the id, the text statistics,
+    the list is learned from all of them. Where ``id_column`` is a struct of the
+    whole document, ``labelled_by`` names its field with the labels' id. Returns the id, the text statistics,
     ``base_failed`` (fewer than 10 words, or more than 20 % of the words inside
     repeated five-word windows), ``rule`` (number of the learned rule that
     rejects the document, else null) and ``kept``. A null text has no words, so
@@ -39,9 +42,10 @@ def judged_documents(documents: DataFrame, labels: DataFrame, id_column: str = "
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     judged = with_text_statistics(documents, id_column, text_column).withColumn("base_failed", few | repetitive)
     statistics = materialize(judged.withColumns({name: F.expr(how) for name, how in MEASURES.items()}), "text_statistics")
-    marks = labels.where("quality is not null").select(F.col(id_column), (F.col("quality") == 0).alias("reject"))
+    labelled_by = labelled_by or id_column
+    marks = labels.where("quality is not null").select(F.col(labelled_by.split(".")[-1]).alias("labelled_id"), (F.col("quality") == 0).alias("reject"))
     # What fails the fixed limits is settled, so the list learns from the rest.
-    learned = learn_decision_list(statistics.where("not base_failed").join(marks, id_column), list(MEASURES))
+    learned = learn_decision_list(statistics.where("not base_failed").join(marks, F.col(labelled_by) == F.col("labelled_id")), list(MEASURES))
     return statistics.withColumn("rule", learned.rule_number()).select(
         *[c for c in judged.columns], "rule", (~F.col("base_failed") & F.col("rule").isNull()).alias("kept")
     )

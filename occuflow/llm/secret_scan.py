@@ -209,14 +209,12 @@ def redact(documents: DataFrame, findings: DataFrame, id_column: str = "doc_id",
     """
     secrets = findings.where("is_secret").groupBy(F.col(id_column).alias("secret_id")).agg(F.collect_set("value").alias("secret_values"))
     # A secret that contains another one goes first.
-    longest_first = F.reverse(F.array_sort(F.transform("secret_values", lambda v: F.struct(F.length(v).alias("size"), v.alias("value")))))
+    longest_first = F.reverse(F.array_sort(F.transform(secrets["secret_values"], lambda v: F.struct(F.length(v).alias("size"), v.alias("value")))))
     literal = lambda value: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
     without = lambda text, secret: F.when(secret["size"] < 16, F.regexp_replace(text, literal(secret["value"]), F.lit(mark))).otherwise(
         F.replace(text, secret["value"], F.lit(mark))
     )
-    cleaned = F.aggregate(longest_first, F.col(text_column), without)
-    return (
-        documents.join(secrets, documents[id_column] == secrets["secret_id"], "left")
-        .withColumn(text_column, F.when(F.col("secret_id").isNull(), F.col(text_column)).otherwise(cleaned))
-        .select(*documents.columns)
-    )
+    text = documents[text_column]
+    cleaned = F.when(secrets["secret_id"].isNull(), text).otherwise(F.aggregate(longest_first, text, without)).alias(text_column)
+    joined = documents.join(secrets, documents[id_column] == secrets["secret_id"], "left")
+    return joined.select(*[cleaned if c == text_column else documents[c] for c in documents.columns])

@@ -9,6 +9,7 @@ bounds of its segments, so every document can be put together again.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from occuflow.llm.texts import slices
 
 #: How byte-level BPE vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of white space on which the pattern would backtrack too far; one piece but for its last character.
+LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 ROUND_CHARS = 16_000_000  # texts packed together
 SCHEMA = (
     "sequence_id long, tokens binary, cumulative_lengths array<int>, position_resets array<int>, "
@@ -37,6 +40,17 @@ def load_ranks(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The token ids of a whole text, whatever white space it holds."""
+    ids, start = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        # The last blank goes with what follows it; at the end of a text it belongs to the run.
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoding.encode_ordinary(text[start : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+        start = end
+    return ids + encoding.encode_ordinary(text[start:])
+
+
 def pack_fixed(lengths: np.ndarray, size: int) -> list[list[int]]:
     """Best-fit decreasing: the indexes of the lengths in each sequence of ``size`` tokens."""
     tree, sequences = CapacityTree(size), []
@@ -81,13 +95,15 @@ def token_matrix(
         if encoding.n_vocab > 2**16:
             raise ValueError("this vocabulary does not fit 16-bit ids")
         for batch in batches:
-            batch = batch.sort_values("id", ignore_index=True)
-            start = 0
+            batch = batch.sort_values(["unnamed", "id"], ignore_index=True)
+            ids, start = batch["id"].astype(object).mask(batch["unnamed"], None).to_numpy(), 0
             for texts in slices(batch["text"], ROUND_CHARS):
-                tokens = [np.array(encoding.encode_ordinary(t), np.uint16) for t in texts]
-                rows = _matrix_rows(batch["id"].to_numpy()[start : start + len(texts)], tokens, sequence_tokens, next_id)
+                tokens = [np.array(encode(encoding, t), np.uint16) for t in texts]
+                rows = _matrix_rows(ids[start : start + len(texts)], tokens, sequence_tokens, next_id)
                 start += len(texts)
                 next_id += len(rows)
                 yield rows
 
-    return documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInPandas(pack, SCHEMA)
+    # Ids without nulls, since pandas would turn numbers beside a null into floats.
+    given = F.col(id_column).cast("long")
+    return documents.select(F.coalesce(given, F.lit(0)).alias("id"), given.isNull().alias("unnamed"), F.col(text_column).alias("text")).mapInPandas(pack, SCHEMA)

@@ -59,3 +59,22 @@ def test_matrix_gives_back_every_document(spark):
     whole = {doc: decode(np.concatenate([own[o] for o in sorted(own)]).tolist()) for doc, own in parts.items()}
     assert whole == {i: t for i, t in texts.items() if t}
     assert len({r.sequence_id for r in rows}) == len(rows)
+
+
+def test_large_ids_beside_a_null_id_stay_exact(spark):
+    large = 1152921504606846977
+    found = packing.pack_documents(spark.createDataFrame([(large, 5), (None, 6), (large + 1, 0)], "doc_id long, n_tokens long").coalesce(1))
+    assert {(r.doc_id, r.n_tokens) for r in found.collect()} == {(large, 5), (None, 6), (large + 1, 0)}
+    documents = spark.createDataFrame([(large, "a b"), (None, "c"), (large + 1, "d")], "doc_id long, text string").coalesce(1)
+    (row,) = token_matrices.token_matrix(documents, RANKS, sequence_tokens=64).collect()
+    assert set(row.doc_ids) == {large, None, large + 1}
+
+
+def test_long_runs_of_white_space(monkeypatch):
+    encoding = token_matrices.load_ranks(RANKS)
+    assert encoding.decode(token_matrices.encode(encoding, text := "a" + " " * 1_000_000 + "b")) == text
+    monkeypatch.setattr(token_matrices, "LONG_BLANKS", token_matrices.re.compile(token_matrices.LONG_BLANKS.pattern.replace("10000", "3")))
+    rng = random.Random(5)
+    for _ in range(3000):
+        text = "".join(rng.choices([" ", "  ", "\n", "\t", "\x1c", "\u3000", "\x85", "a", "don't", "1", ".", "é"], weights=[9, 5, 3, 2, 1, 1, 1, 2, 1, 1, 1, 1], k=30))
+        assert token_matrices.encode(encoding, text) == encoding.encode_ordinary(text)
