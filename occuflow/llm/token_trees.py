@@ -15,6 +15,7 @@ from __future__ import annotations
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -26,7 +27,7 @@ from occuflow.llm.texts import BATCH_CHARS, slices
 
 PIECE_CHARS = 16_384
 WINDOW_CHARS = 256  # on each side of a cut, at first; a quarter of it has to agree
-REMEMBERED = 500_000  # words whose tokens a task keeps; past it the memory starts afresh
+REMEMBERED = 1_000_000  # words whose tokens a Python worker keeps; past it the memory starts afresh
 LONGEST_SPECIAL = 64  # characters; a special token across a cut lies inside the smallest window
 
 
@@ -165,6 +166,12 @@ class TreeEncoder:
         return [self.tokenizer.decode(own.tolist(), skip_special_tokens=False) for own in ids]
 
 
+@cache
+def _encoder(tokenizer_file: str) -> TreeEncoder:
+    """One encoder for all tasks of a Python worker, so that they share its remembered words."""
+    return TreeEncoder(tokenizer_file)
+
+
 def _same(one: Piece, some: slice, other: Piece, others: slice) -> bool:
     return np.array_equal(one.ids[some], other.ids[others]) and np.array_equal(one.spans[some], other.spans[others])
 
@@ -180,7 +187,7 @@ def tokenized(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_i
     rows = documents.select(documents[id_column].alias("id"), documents[text_column].cast("string").alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TreeEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         for batch in batches:
             start = 0
             for texts in slices(batch.column("text").to_pylist(), BATCH_CHARS // 4):
