@@ -6,8 +6,6 @@ code generation; no Python runs per row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from occuflow.schemas import WIRE_TS_FORMAT, WIRE_TS_PATTERN
 
 # A JSON scalar that is not an object or array (number, string, literal).
 JSON_SCALAR_PATTERN = (
-    r'^\s*(-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?|"([^"\\]|\\.)*"|true|false|'
+    r'^\s*(-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?|"([^"\\]|\\.)*+"|true|false|'
     r"NaN|-?Infinity)\s*$"
 )
 
@@ -36,9 +34,17 @@ def format_wire_ts(ts: Column) -> Column:
 STRICT = {"allowSingleQuotes": "false"}
 
 
-def _single(text: Column, schema: str) -> Column:
-    """A text that is one JSON value and nothing else; read as an array's only element, so that anything behind it shows."""
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", STRICT)
+def json_values(text: Column, schema: str) -> Column:
+    """The JSON values in ``text`` as an array; well-formed text holds exactly one.
+
+    The text is read as the inside of an array, so that anything behind its
+    value shows. Null if the text is not JSON or has another shape.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", STRICT)
+
+
+def only(values: Column) -> Column:
+    """The element of an array that holds exactly one; null for any other array."""
     return F.when(F.size(values) == 1, F.try_element_at(values, F.lit(1)))
 
 
@@ -46,54 +52,45 @@ def json_object(text: Column) -> Column:
     """The top-level members of a JSON object as a map of raw texts (null if not an object).
 
     Key order and repeated keys are kept. Nested objects come back as JSON
-    text, strings unquoted, numbers as written, ``NaN`` as ``"NaN"``; where the
-    difference matters, ``has_member`` tells it from the text itself.
+    text, strings unquoted, numbers as written, ``NaN`` as ``"NaN"``. Where the
+    type of a member matters, read it as a variant instead.
     """
-    return _single(text, "map<string,string>")
+    return only(json_values(text, "map<string,string>"))
+
 
+def _kind(value: Column) -> Column:
+    """The JSON type of a variant without its parameters, such as ``DECIMAL`` or ``OBJECT``."""
+    return F.regexp_extract(F.schema_of_variant(value), r"^\w+", 0)
 
-def json_array_of_objects(text: Column) -> Column:
-    """A JSON array whose elements are objects, as maps of raw texts (null otherwise)."""
-    return _single(text, "array<map<string,string>>")
 
+def is_object(value: Column) -> Column:
+    return _kind(value) == "OBJECT"
 
-def has_member(text: Column, names: Sequence[str], value_pattern: str) -> Column:
-    """Whether a member with one of ``names`` has a value that starts as ``value_pattern`` says."""
-    return text.rlike(rf'"({"|".join(names)})"\s*:\s*{value_pattern}')
 
+def is_number_or_null(value: Column) -> Column:
+    """The variant is a JSON number, ``NaN`` or ``null``; null if the member is missing."""
+    return _kind(value).isin("BIGINT", "DECIMAL", "DOUBLE", "VOID")
 
-def has_text_for_number(text: Column, *names: str) -> Column:
-    """One of the numeric members holds a string, an object, an array or a truth value."""
-    return has_member(text, names, r'["{\[tf]')
 
+def number(value: Column) -> Column:
+    """A variant that is a JSON number as a double; null for any other type."""
+    return F.when(is_number_or_null(value), F.try_variant_get(value, "$", "double"))
 
-def has_other_than_text(text: Column, *names: str) -> Column:
-    """One of the text members holds something that is not a string."""
-    return has_member(text, names, r'[^"\s]')
+
+def string(value: Column) -> Column:
+    """A variant that is a JSON string as text; null for any other type."""
+    return F.when(_kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def is_json(text: Column) -> Column:
     """True when ``text`` is well-formed JSON of any kind, NaN numbers allowed."""
     return (
         json_object(text).isNotNull()
-        | _single(text, "array<string>").isNotNull()
+        | only(json_values(text, "array<string>")).isNotNull()
         | text.rlike(JSON_SCALAR_PATTERN)
     )
 
 
-def json_number(raw: Column) -> Column:
-    """A member's raw text as a double: numbers with or without a fraction, NaN; else null."""
-    return F.regexp_replace(raw, r'^"(NaN|-?Infinity)"$', "$1").try_cast("double")
-
-
-def number_member_ok(obj: Column, name: str, required: bool = True) -> Column:
-    """The member is present (when required) and holds a number, NaN or null."""
-    raw = obj.getItem(name)
-    present = F.map_contains_key(obj, name)
-    typed = raw.isNull() | json_number(raw).isNotNull()
-    return (present & typed) if required else typed
-
-
 def is_missing(x: Column) -> Column:
     """Null or NaN: the measure is unusable."""
     return x.isNull() | F.isnan(x)

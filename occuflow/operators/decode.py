@@ -26,16 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from occuflow.functions.wire import (
-    has_other_than_text,
-    has_text_for_number,
-    is_json,
-    json_array_of_objects,
-    json_number,
-    json_object,
-    number_member_ok,
-    parse_wire_ts,
-)
+from occuflow.functions.wire import is_json, is_number_or_null, json_values, number, only, parse_wire_ts, string
 from occuflow.schemas import (
     CO2_TOPIC,
     HUMIDITY_TOPIC,
@@ -47,8 +38,10 @@ from occuflow.schemas import (
 from occuflow.sources.tables import controller_sizes
 
 
-# The first member of a light message is its room, with the reading as an object.
-FIRST_MEMBER_IS_OBJECT = r'^\s*\{\s*"([^"\\]|\\.)*"\s*:\s*\{'
+# Members are read as variants, which keep their JSON type; others are skipped.
+FLAT_SHAPE = "struct<timestamp:variant,room_id:variant,co2:variant,humidity:variant,humidity_ratio:variant>"
+LIGHT_SHAPE = "struct<timestamp:variant,light_level:variant>"
+THERMO_SHAPE = "array<struct<timestamp:variant,room_id:variant,temperature:variant>>"
 
 
 def _reading(element_no: Column, ts: Column, room_id: Column, **measures: Column) -> Column:
@@ -76,11 +69,29 @@ def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
 
 
 def _thermo_element_ok(e: Column) -> Column:
-    return (
-        e.isNotNull()
-        & parse_wire_ts(e.getItem("timestamp")).isNotNull()
-        & e.getItem("room_id").isNotNull()
-        & number_member_ok(e, "temperature")
+    return F.coalesce(
+        parse_wire_ts(string(e.getField("timestamp"))).isNotNull()
+        & string(e.getField("room_id")).isNotNull()
+        & is_number_or_null(e.getField("temperature")),
+        F.lit(False),
+    )
+
+
+def _first_member(objects: Column) -> Column:
+    return F.try_element_at(F.map_entries(only(objects)), F.lit(1))
+
+
+def _first_room(text: Column) -> Column:
+    """The first member of a light message: its room and the reading's members.
+
+    Most messages hold nothing but rooms. Where a later member is no object,
+    the message is read again with values of any type.
+    """
+    any_type = _first_member(json_values(text, "map<string,variant>"))
+    members = [F.try_variant_get(any_type.getField("value"), f"$.{m}", "variant").alias(m) for m in ("timestamp", "light_level")]
+    return F.coalesce(
+        _first_member(json_values(text, f"map<string,{LIGHT_SHAPE}>")),
+        F.when(any_type.isNotNull(), F.struct(any_type.getField("key").alias("key"), F.struct(*members).alias("value"))),
     )
 
 
@@ -109,65 +120,39 @@ def decode_messages(messages: DataFrame, sites: DataFrame) -> DataFrame:
     topic = F.col("topic")
     text = F.col("payload")
 
-    # 1. Parse the payload once: objects for the flat topics, arrays for thermostats.
+    is_light, is_thermo = topic == LIGHT_TOPIC, topic == THERMO_TOPIC
+    # 1. Parse the payload once, by the shape of its topic.
     parsed = _once(
         msgs,
         base,
-        obj=F.when(topic != THERMO_TOPIC, json_object(text)),
-        arr=F.when(topic == THERMO_TOPIC, json_array_of_objects(text)),
+        flat=F.when(topic.isin(CO2_TOPIC, HUMIDITY_TOPIC), json_values(text, FLAT_SHAPE)),
+        light=F.when(is_light, _first_room(text)),
+        thermo=F.when(is_thermo, json_values(text, THERMO_SHAPE)),
     )
-    # 2. Light messages nest the reading under the first room key.
-    first = F.try_element_at(F.map_entries("obj"), F.lit(1))
-    is_light = topic == LIGHT_TOPIC
-    flat = _once(
-        parsed,
-        [*base, "obj", "arr"],
-        fobj=F.when(is_light, json_object(first.getField("value"))).otherwise(F.col("obj")),
-        froom=F.when(is_light, first.getField("key")).otherwise(F.col("obj").getItem("room_id")),
+    # 2. Read the timestamp and measures once per message.
+    flat, light = only(F.col("flat")), F.col("light")
+    measure = (
+        F.when(topic == CO2_TOPIC, flat.getField("co2"))
+        .when(topic == HUMIDITY_TOPIC, flat.getField("humidity"))
+        .when(is_light, light.getField("value").getField("light_level"))
     )
-    # 3. Read the timestamp and measures once per message.
-    fobj = F.col("fobj")
-    is_thermo = topic == THERMO_TOPIC
+    ratio = flat.getField("humidity_ratio")
     values = _once(
-        flat,
-        [*base, "obj", "arr", "fobj", "froom"],
-        ts=parse_wire_ts(fobj.getItem("timestamp")),
-        v1=json_number(
-            F.when(topic == CO2_TOPIC, fobj.getItem("co2"))
-            .when(topic == HUMIDITY_TOPIC, fobj.getItem("humidity"))
-            .when(is_light, fobj.getItem("light_level"))
-        ),
-        v2=F.when(topic == HUMIDITY_TOPIC, json_number(fobj.getItem("humidity_ratio"))),
+        parsed,
+        base,
+        arr=only(F.col("thermo")),
+        ts=parse_wire_ts(string(F.when(is_light, light.getField("value").getField("timestamp")).otherwise(flat.getField("timestamp")))),
+        froom=F.when(is_light, light.getField("key")).otherwise(string(flat.getField("room_id"))),
+        v1=number(measure),
+        v2=F.when(topic == HUMIDITY_TOPIC, number(ratio)),
+        # A light message may leave out its level.
+        typed=(is_number_or_null(measure) | (is_light & measure.isNull())) & ((topic != HUMIDITY_TOPIC) | is_number_or_null(ratio)),
+    )
+    # 3. Check the shape and build the readings.
+    froom, ts, v1, v2, arr = (F.col(c) for c in ("froom", "ts", "v1", "v2", "arr"))
+    shape_ok = F.when(is_thermo, arr.isNotNull() & F.forall(arr, _thermo_element_ok)).otherwise(
+        ts.isNotNull() & froom.isNotNull() & F.col("typed")
     )
-    # 4. Check the shape and build the readings.
-    froom, ts, v1, v2 = F.col("froom"), F.col("ts"), F.col("v1"), F.col("v2")
-    arr = F.col("arr")
-
-    def member_ok(name: str, value: Column, required: bool = True) -> Column:
-        raw = fobj.getItem(name)
-        typed = raw.isNull() | value.isNotNull()
-        return (F.map_contains_key(fobj, name) & typed) if required else typed
-
-    flat_ok = fobj.isNotNull() & ts.isNotNull() & froom.isNotNull()
-    shape_ok = (
-        F.when(topic == CO2_TOPIC, flat_ok & member_ok("co2", v1) & ~has_text_for_number(text, "co2"))
-        .when(
-            topic == HUMIDITY_TOPIC,
-            flat_ok
-            & member_ok("humidity", v1)
-            & member_ok("humidity_ratio", v2)
-            & ~has_text_for_number(text, "humidity", "humidity_ratio"),
-        )
-        .when(
-            is_light,
-            flat_ok
-            & member_ok("light_level", v1, required=False)
-            & text.rlike(FIRST_MEMBER_IS_OBJECT)
-            & ~has_text_for_number(text, "light_level"),
-        )
-        .when(is_thermo, arr.isNotNull() & F.forall(arr, _thermo_element_ok) & ~has_text_for_number(text, "temperature"))
-        .otherwise(F.lit(False))
-    ) & (is_light | ~has_other_than_text(text, "room_id"))
     flat_reading = F.array(
         _reading(
             F.lit(0),
@@ -183,23 +168,18 @@ def decode_messages(messages: DataFrame, sites: DataFrame) -> DataFrame:
         arr,
         lambda e, i: _reading(
             i,
-            parse_wire_ts(e.getItem("timestamp")),
-            e.getItem("room_id"),
-            temperature_f=json_number(e.getItem("temperature")),
+            parse_wire_ts(string(e.getField("timestamp"))),
+            string(e.getField("room_id")),
+            temperature_f=number(e.getField("temperature")),
         ),
     )
-    is_json_text = (
-        F.col("obj").isNotNull()
-        | arr.isNotNull()
-        | is_json(text)
-    )
     trimmed = F.trim(text)
     reason = (
         F.when(F.col("site_id").isNull(), F.lit("unknown_key"))
         .when(text.isNull() | (trimmed == "") | (trimmed == "null"), F.lit("null_value"))
         .when(~topic.isin(*SENSOR_TOPICS), F.lit("bad_shape"))
         .when(F.coalesce(shape_ok, F.lit(False)), F.lit(None).cast("string"))
-        .when(is_json_text, F.lit("bad_shape"))
+        .when(is_json(text), F.lit("bad_shape"))
         .otherwise(F.lit("bad_json"))
     )
     readings = F.when(is_thermo, thermo_readings_).otherwise(flat_reading)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from occuflow.functions.wire import has_member, json_object
+from occuflow.functions.wire import is_object, json_object, json_values, only
 from occuflow.operators import decode, encode
 from occuflow.plans.inputs import decoded_log
 from occuflow.schemas import CO2_TOPIC, HUMIDITY_TOPIC, PUSH_CONTENT_TYPE
@@ -27,27 +27,32 @@ def unwrap_requests(requests: DataFrame) -> DataFrame:
     """
     topic = F.regexp_extract("path", r"^/topics/([^/]+)$", 1)
     body_obj = json_object(F.col("body"))
-    records = F.from_json(body_obj.getItem("records"), "array<map<string,string>>")
+    records = only(json_values(F.col("body"), "struct<records:array<struct<key:string,value:string>>>")).getField("records")
+    # The same values with their JSON types; one with repeated members has none, and is judged by its text.
+    typed = only(json_values(F.col("body"), "struct<records:array<struct<value:variant>>>")).getField("records")
 
-    def record_ok(r):
-        return r.isNotNull() & r.getItem("value").isNotNull() & json_object(r.getItem("value")).isNotNull()
+    def value_ok(text, value):
+        return F.coalesce(is_object(value), json_object(text).isNotNull())
 
     reason = (
         F.when(F.col("content_type") != PUSH_CONTENT_TYPE, "content_type")
         .when(topic == "", "path")
         .when(body_obj.isNull(), "body")
         .when(records.isNull() | (F.size(records) <= 0), "records")
-        .when(~F.forall(records, record_ok) | has_member(F.col("body"), ["value"], '"'), "record_value")
+        .when(
+            ~F.forall(
+                F.zip_with(records, typed, lambda r, t: F.coalesce(value_ok(r.getField("value"), t.getField("value")), F.lit(False))),
+                lambda ok: ok,
+            ),
+            "record_value",
+        )
     )
     return requests.select(
         "request_id",
         "received_at",
         topic.alias("topic"),
         reason.alias("reason"),
-        F.transform(
-            records,
-            lambda r: F.struct(r.getItem("key").alias("key"), r.getItem("value").alias("value")),
-        ).alias("records"),
+        records.alias("records"),
     )
 
 

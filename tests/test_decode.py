@@ -104,3 +104,33 @@ def test_values_of_another_json_type_are_quarantined(spark):
     messages = [(topic, h.CODE, text) for topic, text in [*wrong, *right]]
     found = {(r.topic, r.payload): r.reason for r in _decoded(spark, messages).collect()}
     assert found == {**wrong, **dict.fromkeys(right)}
+
+
+def test_only_the_members_of_the_shape_are_judged(spark):
+    """Made-up messages whose other members, escapes and texts look like wrong types."""
+    at = '"timestamp":"2024-01-01T00:00:00"'
+    right = [
+        ("carbonsense", '{%s,"room_id":"kitchen","co2":412,"meta":{"co2":"x","room_id":7}}' % at),
+        ("carbonsense", '{%s,"room_id":"\\"co2\\":\\"x\\"","co2":412}' % at),
+        ("carbonsense", '{%s,"room_id":"kitchen","co2":1,"meta":{"a":1,"a":2}}' % at),
+        ("moisturemate", '{%s,"room_id":"kitchen","humidity":NaN,"humidity_ratio":null,"x":[]}' % at),
+        ("luxmeter", '{"kitchen":{%s,"light_level":NaN},"hall":{"light_level":"x"}}' % at),
+        ("luxmeter", '{"kitchen":{%s,"light_level":3},"version":5}' % at),
+        ("luxmeter", '{"kitchen":{%s}}' % at),
+        ("luxmeter", '{"%s":{%s}}' % ("k" * 10_000, at)),
+        ("smart_thermo", '[{%s,"room_id":"kitchen","temperature":70,"was":{"temperature":"x"}}]' % at),
+    ]
+    wrong = [
+        ("carbonsense", '{%s,"room_id":"kitchen","\\u0063o2":"412"}' % at),
+        ("carbonsense", '{%s,"room_id":"kitchen"}' % at),
+        ("carbonsense", '{%s,"room_id":"kitchen","co2":"NaN"}' % at),
+        ("moisturemate", '{%s,"room_id":"kitchen","humidity":1}' % at),
+        ("luxmeter", '{"version":5,"kitchen":{%s,"light_level":3}}' % at),
+        ("luxmeter", '{"kitchen":{%s,"light_level":"NaN"}}' % at),
+        ("luxmeter", "{}"),
+        ("smart_thermo", '[{%s,"room_id":"kitchen","temperature":70},5]' % at),
+        ("smart_thermo", '[{%s,"room_id":"kitchen"}]' % at),
+    ]
+    decoded = _decoded(spark, [(topic, h.CODE, text) for topic, text in right + wrong]).collect()
+    found = {(r.topic, r.payload): r.reason for r in decoded}
+    assert found == dict.fromkeys(right) | dict.fromkeys(wrong, "bad_shape")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from occuflow.functions.units import fahrenheit_to_celsius, standin_occupancy
-from occuflow.functions.wire import json_number, parse_wire_ts
+from occuflow.functions.wire import number, parse_wire_ts, string
 
 
 def test_fahrenheit_to_celsius_exact_values(spark):
@@ -39,12 +39,14 @@ def test_wire_timestamp(spark, text, ok):
     assert (got is not None) == ok
 
 
-def test_json_number(spark):
-    df = spark.createDataFrame([("720",), ("720.5",), ('"NaN"',), ("NaN",), ("abc",), (None,)], "t string")
-    got = [r[0] for r in df.select(json_number(F.col("t"))).collect()]
-    assert got[0] == 720.0 and got[1] == 720.5
-    assert math.isnan(got[2]) and math.isnan(got[3])
-    assert got[4] is None and got[5] is None
+def test_json_types_are_kept_apart(spark):
+    texts = ["720", "720.5", "NaN", '"720"', '"NaN"', "true", "null", "[1]"]
+    df = spark.createDataFrame([(i, f'[{{"v":{t}}}]') for i, t in enumerate(texts)], "i int, t string")
+    value = F.from_json("t", "array<struct<v:variant>>")[0]["v"]
+    got = df.orderBy("i").select(number(value), string(value)).collect()
+    assert [r[0] for r in got[:2]] == [720.0, 720.5] and math.isnan(got[2][0])
+    assert [r[0] for r in got[3:]] == [None] * 5
+    assert [r[1] for r in got] == [None, None, None, "720", "NaN", None, None, None]
 
 
 def test_standin_rule(spark):

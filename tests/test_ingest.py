@@ -107,6 +107,24 @@ def test_push_requests_unwrapped_or_rejected(spark):
     assert json.loads(recs[1]["value"])["co2"] == 2.0
 
 
+def test_push_records_are_judged_by_their_own_value(spark):
+    """Made-up requests: only the type of a record's value counts, not the members inside it."""
+    bodies = {
+        '{"records":[{"value":{"unit":{"value":"ppm"},"co2":4}}],"value":"x"}': None,
+        '{"records":[{"key":"a","value":{"a":1,"a":2}}]}': None,
+        '{"records":[{"value":"{}"}]}': "record_value",
+        '{"records":[{"value":{}},{"value":null}]}': "record_value",
+        '{"records":[{"value":{}},{}]}': "record_value",
+        '{"records":[{"value":{}},5]}': "records",
+        '{"records":[]}': "records",
+        '{"records":[{"value":{}}]} x': "body",
+    }
+    rows = [(i, "application/vnd.kafka.json.v2+json", "/topics/carbonsense", b, None) for i, b in enumerate(bodies)]
+    requests = spark.createDataFrame(rows, "request_id long, content_type string, path string, body string, received_at timestamp")
+    found = {r.request_id: r.reason for r in push.unwrap_requests(requests).collect()}
+    assert found == dict(enumerate(bodies.values()))
+
+
 def test_topic_log_rerun_adds_nothing(spark, tmp_path):
     folder = str(tmp_path / "log")
     rows = [(b"k", b"v1", "luxmeter", 0, 0, dt.datetime(2024, 1, 1)), (None, None, "luxmeter", 0, 1, dt.datetime(2024, 1, 1))]
