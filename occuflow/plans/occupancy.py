@@ -214,10 +214,11 @@ def prediction_messages(spark: SparkSession, tables_dir: str, score: Score = sco
 def occupancy_scoring_job(
     spark: SparkSession, tables_dir: str, log_folder: str | None = None, score: Score = scoring.score_standin
 ) -> DataFrame:
-    """Prediction messages for every frame row, published to the prediction topic."""
+    """Prediction messages for every frame row, published to the prediction topic once for each site, minute and room."""
     log_folder = log_folder or f"{run_folder(spark, 'occupancy_scoring_job')}/log"
     msgs = materialize(prediction_messages(spark, tables_dir, score), "prediction_messages")
-    topic_log.publish(msgs, PREDICTION_TOPIC, log_folder, F.col("key_text"), F.col("value"))
+    scored = F.concat_ws("/", "site_id", "timestamp", "room_id")
+    topic_log.publish(msgs, PREDICTION_TOPIC, log_folder, F.col("key_text"), F.col("value"), scored)
     return msgs
 
 

@@ -78,7 +78,7 @@ def lux_ingest_job(spark: SparkSession, tables_dir: str, folder: str | None = No
     polls.where(F.col("status") != "fresh").write.parquet(f"{folder}/rejects")
     codes = tables.sites(spark, tables_dir).select("site_id", "site_code")
     fresh = polls.where(F.col("status") == "fresh").join(codes, "site_id", "left")
-    topic_log.publish(fresh, LIGHT_TOPIC, f"{folder}/log", F.col("site_code"), F.col("value"))
+    topic_log.publish(fresh, LIGHT_TOPIC, f"{folder}/log", F.col("site_code"), F.col("value"), F.col("poll_id"))
     return polls.select("poll_id", "site_id", "room_id", "status", "timestamp", "light_level", "value")
 
 

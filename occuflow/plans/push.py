@@ -79,7 +79,7 @@ def push_ingest_job(spark: SparkSession, tables_dir: str, folder: str | None = N
     unwrapped = spark.read.parquet(f"{folder}/requests")
     unwrapped.where(F.col("reason").isNotNull()).select("request_id", "reason").write.parquet(f"{folder}/rejects")
     recs = push_records(unwrapped)
-    topic_log.publish(recs, F.col("topic"), f"{folder}/log", F.col("key"), F.col("value"))
+    topic_log.publish(recs, F.col("topic"), f"{folder}/log", F.col("key"), F.col("value"), F.col("request_id"))
     return recs.select("request_id", "record_no", "topic", "key", "value")
 
 

@@ -92,7 +92,7 @@ def thermo_ingest_job(spark: SparkSession, tables_dir: str, log_folder: str | No
     """
     msgs = materialize(thermo_messages(landed_files(spark, tables_dir)), "thermo_messages")
     log_folder = log_folder or f"{run_folder(spark, 'thermo_ingest_job')}/log"
-    topic_log.publish(msgs, THERMO_TOPIC, log_folder, F.col("site_code"), F.col("value"))
+    topic_log.publish(msgs, THERMO_TOPIC, log_folder, F.col("site_code"), F.col("value"), F.col("path"))
     return msgs
 
 

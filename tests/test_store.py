@@ -71,6 +71,20 @@ def test_publications_append_and_repeats_add_nothing(spark, tmp_path):
     assert sorted(r.offset for r in log) == list(range(15))
 
 
+def test_a_rerun_over_grown_input_publishes_only_new_sources(spark, tmp_path):
+    """Equal messages of two sources both stay; the sources published before add nothing."""
+    folder = str(tmp_path / "log")
+
+    def publish(*sources):
+        rows = spark.createDataFrame([(s, "null") for s in sources], "source string, v string")
+        topic_log.publish(rows, "readings", folder, F.lit("gw"), F.col("v"), F.col("source"))
+
+    publish("08:00.csv", "08:01.csv")
+    publish("08:00.csv", "08:01.csv", "08:02.csv")
+    publish("08:02.csv")
+    assert sorted(r.offset for r in topic_log.read_log(spark, folder).collect()) == [0, 1, 2]
+
+
 def test_batch_job_takes_any_model(spark, small_tables, tmp_path):
     """A fitted pipeline or a plain ``predict`` object stands in the place of the default rule."""
     from occuflow.operators import scoring
