@@ -87,8 +87,11 @@ def write_archive(
 
 
 def _field(name: str) -> Column:
-    """The value of a header line; null where the record has no such line."""
-    found = F.regexp_extract("header", rf"(?m)^{name}: ([^\r\n]*)", 1)
+    """The value of a header line; null where the record has no such line.
+
+    Only line feeds end a line here, not the other separators that Unicode knows.
+    """
+    found = F.regexp_extract("header", rf"(?md)^{name}: ([^\r\n]*)", 1)
     return F.when(found != "", found)
 
 

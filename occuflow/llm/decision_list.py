@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from occuflow.session import materialize
 
 CUTS = 40  # candidate thresholds of each column
-MAX_RULES, MAX_CONDITIONS = 12, 4
 
 
 @dataclass(frozen=True)
@@ -111,11 +110,11 @@ def _next_conditions(
     return choices
 
 
-def _grown(rows: DataFrame, columns: list[str], cuts: dict[str, list[float]]) -> list[list[Condition]]:
+def _grown(rows: DataFrame, columns: list[str], cuts: dict[str, list[float]], max_conditions: int) -> list[list[Condition]]:
     """The rules that start with each column and side and grow by the best condition, with all their beginnings."""
     grown: list[list[Condition]] = []
     growing: list[list[Condition]] = [[]]
-    while growing and len(growing[0]) < MAX_CONDITIONS:
+    while growing and len(growing[0]) < max_conditions:
         longer = []
         for rule, choices in zip(growing, _next_conditions(rows, columns, cuts, growing), strict=True):
             for _, condition, pure in choices if not rule else sorted(choices, key=lambda c: -c[0])[:1]:
@@ -150,7 +149,12 @@ def _strongest(rows: DataFrame, rules: list[list[Condition]], choices: int, min_
 
 
 def learn_decision_list(
-    labelled: DataFrame, columns: list[str], reject: str = "reject", min_precision: float = 0.95, max_chance: float = 0.01
+    labelled: DataFrame,
+    columns: list[str],
+    reject: str = "reject",
+    min_precision: float = 0.95,
+    max_chance: float = 0.01,
+    max_conditions: int = 4,
 ) -> DecisionList:
     """Learn from ``labelled``: numeric ``columns`` and a boolean column that is true for rows to reject.
 
@@ -158,7 +162,9 @@ def learn_decision_list(
     rows it rejects were labelled so, and if a search among as many rules would
     find one like it in labels without a pattern with a probability of at most
     ``max_chance``. So a few rows suffice where rows to reject are rare and the
-    rule is simple. All labelled rows take part; rows with a null label do not,
+    rule is simple. Learning goes on until no further rule passes, so the list is
+    as long as the labels need; ``max_conditions`` keeps each rule readable, and
+    rows that need a longer one stay. All labelled rows take part; rows with a null label do not,
     and a null value meets no condition. Without labels of both kinds the list
     is empty and keeps everything.
     """
@@ -178,9 +184,9 @@ def learn_decision_list(
     )
     choices = 2 * sum(map(len, cuts.values()))
     rules: list[list[Condition]] = []
-    while len(rules) < MAX_RULES:
+    while True:  # every rule covers labelled rows, so this ends
         rest = rows.where(DecisionList(rules).keeps())
-        grown = _grown(rest.where("grows"), columns, cuts)
+        grown = _grown(rest.where("grows"), columns, cuts, max_conditions)
         rule = _strongest(rest, grown, choices, min_precision, max_chance) if grown else None
         if rule is None:
             break

@@ -43,5 +43,11 @@ def test_record_has_exact_header_and_no_smuggled_lines(spark):
     ).encode()
 
 
+def test_other_line_separators_in_an_address_start_no_header(spark):
+    url = "http://a.example/\u2028WARC-Refers-To: <urn:page:99>\u0085WARC-Type: revisit"
+    found = stored(spark, [(8, url, "<b>", None)])[8]
+    assert (found.record_type, found.refers_to, found.url) == ("response", None, url)
+
+
 def test_no_pages(spark):
     assert stored(spark, []) == {}

@@ -57,6 +57,22 @@ def test_few_labels_of_several_kinds_give_rules(spark):
     assert rejected.where("a > 1.5 or b > 1.5").count() == 27 and rejected.count() == 27
 
 
+def test_as_many_rules_as_kinds_of_junk(spark):
+    rng, kinds = random.Random(5), 14
+    normal = lambda: [rng.random() for _ in range(kinds)]
+    rows = [(*normal(), False) for _ in range(300)]
+    for kind in range(kinds):
+        for _ in range(15):
+            values = normal()
+            values[kind] += 2
+            rows.append((*values, True))
+    columns = [f"c{i}" for i in range(kinds)]
+    table = spark.createDataFrame(rows, [*columns, "reject"])
+    learned = decision_list.learn_decision_list(table, columns, max_conditions=1)
+    assert len(learned.rules) == kinds
+    assert table.where(learned.keeps() == table["reject"]).count() == 0
+
+
 def test_labels_without_a_pattern_give_no_rule(spark):
     rng = random.Random(3)
     rows = [(rng.random(), rng.random(), rng.random() < 0.1) for _ in range(400)]
