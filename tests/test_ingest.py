@@ -62,6 +62,25 @@ def test_reading_landed_files_with_colons(spark, tmp_path):
     assert minute == 0
 
 
+def test_many_landed_files_are_listed_by_tasks(spark, tmp_path):
+    for name in ("a/b/1.csv", "a/b/2.csv", "a/c 1/1.csv", "2.csv", "a/b/_1.csv", "a/b/1.txt"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"in {name}")
+    files = thermo_files.read_files(spark, str(tmp_path))
+    assert files.inputFiles() == []  # a listing that the driver would hold
+    assert {r.path: r.body for r in files.collect()} == {n: f"in {n}" for n in ("a/b/1.csv", "a/b/2.csv", "a/c 1/1.csv", "2.csv")}
+
+
+def test_one_minute_is_chosen_by_name(spark, tmp_path):
+    for name in ("gw-a/2024-01-01T00:00:00.csv", "gw-a/2024-01-01T00:01:00.csv", "gw-b/2024-01-01T00:01:00.csv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(HEADER + "0,2024-01-01T00:00:00,kitchen,70.0\n")
+    (tmp_path / "gw-a/2024-01-01T00:00:00.csv").chmod(0)
+    files = thermo_files.read_files(spark, str(tmp_path), thermo_files.minute_glob("2024-01-01T00:01:00"))
+    assert files.inputFiles() == []
+    assert {r.path for r in files.collect()} == {"gw-a/2024-01-01T00:01:00.csv", "gw-b/2024-01-01T00:01:00.csv"}
+
+
 def test_light_poll_statuses(spark):
     at = dt.datetime(2024, 1, 1, 0, 15, 30)
     fresh = json.dumps({"room_id": "kitchen", "measurements": [{"timestamp": "2024-01-01T00:14:00", "light_level": 1.0},
