@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occuflow.plans.frames import accepted_frame_rows
+from occuflow.session import materialize
 
 CLIMATE = ("temperature", "humidity", "co2", "light_level")
 # Spread of a normal distribution per unit of median absolute deviation.
@@ -27,7 +28,8 @@ def room_climate_clusters(spark: SparkSession, tables_dir: str, k: int = 4, seed
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    hours = hourly_climate(accepted_frame_rows(spark, tables_dir))
+    # Scaling, clustering and the result each read the hours, which are far fewer than the messages behind them.
+    hours = materialize(hourly_climate(accepted_frame_rows(spark, tables_dir)), "hourly_climate")
     features = [f"avg_{c}" for c in CLIMATE]
     pipeline = Pipeline(
         stages=[
@@ -51,7 +53,8 @@ def sensor_anomaly_scores(spark: SparkSession, tables_dir: str, threshold: float
     partial sketches in every task. A reading is anomalous when any measure
     lies more than ``threshold`` robust standard deviations from its room's median.
     """
-    rows = accepted_frame_rows(spark, tables_dir)
+    # Medians, deviations and scores each read the rows, so the log behind them is decoded once.
+    rows = materialize(accepted_frame_rows(spark, tables_dir), "accepted_rows")
     medians = rows.groupBy("site_id", "room_id").agg(
         *[F.percentile_approx(c, 0.5, MEDIAN_ACCURACY).alias(f"med_{c}") for c in CLIMATE]
     )

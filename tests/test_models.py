@@ -46,3 +46,8 @@ def test_hours_of_two_climates_fall_into_two_clusters(spark, monkeypatch):
     found = profiles.room_climate_clusters(spark, "", k=2).orderBy("hour").collect()
     clusters = [r.cluster for r in found]
     assert len(clusters) == 6 and len(set(clusters[:3])) == len(set(clusters[3:])) == 1 and clusters[0] != clusters[3]
+
+
+def test_profiles_decode_the_log_once(spark, small_tables):
+    for job in (profiles.room_climate_clusters, profiles.sensor_anomaly_scores):
+        assert not [f for f in job(spark, small_tables).inputFiles() if "sensor_messages" in f]
