@@ -53,3 +53,9 @@ def test_standin_rule(spark):
     df = spark.createDataFrame([(300.0, 400.0), (299.0, 400.0), (0.0, 1600.0)], "l double, c double")
     got = [r[0] for r in df.select(standin_occupancy(F.col("l"), F.col("c"))).collect()]
     assert got == [1, 0, 1]
+
+
+def test_wire_timestamp_computes_its_text_once(spark):
+    assert str(parse_wire_ts(F.col("wire_text"))).count("wire_text") == 1
+    got = spark.createDataFrame([("2024-01-01T00:00:00\n",), ("0000-01-01T00:00:00",), ("2024-02-30T00:00:00",)], "t string")
+    assert got.where(parse_wire_ts(F.col("t")).isNotNull()).count() == 0
