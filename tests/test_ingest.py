@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from occuflow.plans import polls, push, thermo
 from occuflow.sources import thermo_files, topic_log
+from occuflow.streaming import jobs
 
 HEADER = ",timestamp,room_id,temperature\n"
 
@@ -165,3 +166,16 @@ def test_quoted_csv_fields_keep_their_commas(spark):
     files = spark.createDataFrame([("smart_thermo/gw/main/2024-01-01T00:00:00.csv", body)], "path string, body string")
     found = [(r.room_id, r.temperature) for r in thermo_files.thermo_rows(files).orderBy("line_no").collect()]
     assert found == [('room, "east"', 70.0), ("attic", None)]
+
+
+def test_streamed_files_are_looked_up_by_few_tasks(spark, tmp_path):
+    folder = tmp_path / "landing/smart_thermo/gw/main"
+    folder.mkdir(parents=True)
+    for i in range(100):
+        (folder / f"2024-01-01T{i // 60:02}:{i % 60:02}:00.csv").write_text(f"{HEADER}0,2024-01-01T00:00:00,hall,{i}\n")
+    query = jobs.thermo_file_rows(spark, str(tmp_path / "landing"), str(tmp_path / "rows"), str(tmp_path / "checkpoint"))
+    rows = spark.read.parquet(str(tmp_path / "rows")).collect()
+    assert sorted(r.temperature for r in rows) == [float(i) for i in range(100)]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(s).numTasks for s in stages) <= thermo_files.LISTING_TASKS
