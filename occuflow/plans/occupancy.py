@@ -11,7 +11,7 @@ from occuflow.operators import encode, history, scoring
 from occuflow.operators import frames as frames_ops
 from occuflow.operators.decode import feed_readings
 from occuflow.plans.frames import accepted_frame_rows, frame_encode, transform_frames
-from occuflow.plans.inputs import decoded_once, readings
+from occuflow.plans.inputs import decoded_once, readings, readings_once
 from occuflow.sources.tables import site_frame_sizes
 from occuflow.schemas import PREDICTION_COLUMNS, PREDICTION_TOPIC
 from occuflow.session import materialize, run_folder
@@ -66,10 +66,13 @@ def prediction_backfill_job(
     are; running twice gives the same store.
     """
     store_path = store_path or f"{run_folder(spark, 'prediction_backfill_job')}/predictions"
+    # Finding the dates and scoring both read the readings, so the log behind them is decoded once.
+    logged = readings_once(spark, tables_dir) if dates is None else readings(spark, tables_dir)
     if dates is None:
-        dates = [r[0] for r in readings(spark, tables_dir).select(F.to_date("timestamp")).distinct().collect()]
+        dates = [r[0] for r in logged.select(F.to_date("timestamp")).distinct().collect()]
     chosen = [str(d) for d in dates]
-    fresh = predictions(spark, tables_dir, score).where(F.to_date("timestamp").cast("string").isin(chosen))
+    scored = score(frames_ops.accepted_rows(logged, tables.rooms(spark, tables_dir))).select(*PREDICTION_COLUMNS)
+    fresh = scored.where(F.to_date("timestamp").cast("string").isin(chosen))
     store.replace_dates(fresh, store_path, chosen)
     return store.read_store(spark, store_path)
 

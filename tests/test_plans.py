@@ -2,7 +2,8 @@
 
 import os
 
-from occuflow.plans import feeds, occupancy
+from occuflow.operators.decode import decode_messages
+from occuflow.plans import feeds, inputs, occupancy
 
 
 def _plan(df) -> str:
@@ -31,3 +32,10 @@ def test_accepted_rows_scan_the_log_once(spark, small_tables):
     plan = _plan(occupancy.predictions(spark, small_tables))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "sensor_messages" in line]
     assert len(scans) == 1
+
+
+def test_backfill_of_all_dates_decodes_the_log_once(spark, small_tables, monkeypatch):
+    decoded = []
+    monkeypatch.setattr(inputs, "decode_messages", lambda *given: decoded.append(1) or decode_messages(*given))
+    assert occupancy.prediction_backfill_job(spark, small_tables).count() > 0
+    assert len(decoded) == 1
