@@ -67,7 +67,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Assign every document's tokens to training sequences."""
-    return packing.pack_documents(docs.select("doc_id", n_tokens(F.col("text")).alias("n_tokens")), SEQUENCE_SIZES)
+    # Written first, so that a machine does not hold the memories of counting and of packing at once.
+    lengths = materialize(docs.select("doc_id", n_tokens(F.col("text")).alias("n_tokens")), "document_lengths")
+    return packing.pack_documents(lengths, SEQUENCE_SIZES)
 
 
 STAGES = [

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,7 @@ from occuflow.llm.texts import slices
 BLANK = "▁"  # how sentencepiece writes a blank; in a text it means the same
 PRE_TOKEN = re.compile(rf"\n|[ {BLANK}]+[^ {BLANK}\n]*|[^ {BLANK}\n]+")
 REMEMBERED = 500_000  # pre-tokens whose counts a task keeps; past it the memory starts afresh
+TOGETHER = 400_000  # characters of texts whose pre-tokens are held at once, or one longer text
 
 
 class PieceCounter:
@@ -42,12 +43,15 @@ class PieceCounter:
         """Tokenize the pre-tokens not met before, each behind a line break, which nothing joins."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(distinct - self.known.keys())
+        new = [p for p in distinct if p not in self.known]
         encoded = self.model.encode(["\n" + p for p in new], num_threads=1)
         self.known.update(zip(new, (len(ids) - self.break_size for ids in encoded)))
 
-    def count(self, texts: list[str]) -> np.ndarray:
+    def count(self, texts: Iterable[str | None]) -> np.ndarray:
         """The number of pieces of each text; null and empty texts have none."""
+        return np.concatenate([np.empty(0, np.int64), *map(self._count, slices(texts, TOGETHER))])
+
+    def _count(self, texts: list[str]) -> np.ndarray:
         frequencies = [Counter(PRE_TOKEN.findall(" " + t) if t else ()) for t in texts]
         self._learn(set().union(*frequencies))
         sizes = self.known
@@ -65,7 +69,6 @@ def n_tokens(text: Column, model_file: str) -> Column:
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = PieceCounter(model_file)
         for batch in batches:
-            counts = [counter.count(part) for part in slices(batch)]
-            yield pd.Series(np.concatenate(counts) if counts else [], dtype="int64")
+            yield pd.Series(counter.count(batch))
 
     return count(text)

@@ -46,3 +46,11 @@ def test_split_by_keys_is_exact_even_when_the_bit_table_is_full(spark, monkeypat
         assert certain.count() + others.count() == 1000
         assert certain.join(keys, certain["key"] == keys["k"]).count() == 0
         assert others.where("key is null").count() == 0
+
+
+def test_counting_and_packing_are_not_in_one_task(spark):
+    docs = spark.createDataFrame([(1, GOOD), (None, OTHER), (2, None)], "doc_id long, text string")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "EvalPython" not in plan
+    assert sorted((r.doc_id or 0, r.n_tokens > 0) for r in packed.collect()) == [(0, True), (1, True), (2, False)]

@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 import pandas as pd
 import sentencepiece
@@ -23,3 +24,14 @@ def test_column_on_null_empty_and_very_long_texts(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.n for r in rows.select("doc_id", token_counts.n_tokens(F.col("text"), MODEL).alias("n")).collect()}
     assert found == {0: 0, 1: 0, 2: 200_001}
+
+
+def test_pre_tokens_of_few_texts_are_held_at_once():
+    counter = token_counts.PieceCounter(MODEL)
+    texts = [" ".join(f"word{i}" for i in range(3000))] * 300
+    tracemalloc.start()
+    counts = counter.count(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(counts) == 300 and len(set(counts.tolist())) == 1
+    assert peak < 30_000_000
