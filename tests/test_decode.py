@@ -1,5 +1,6 @@
 import math
 
+from pyspark.sql import functions as F
 
 from occuflow.operators import decode
 from tests import helpers as h
@@ -134,3 +135,24 @@ def test_only_the_members_of_the_shape_are_judged(spark):
     decoded = _decoded(spark, [(topic, h.CODE, text) for topic, text in right + wrong]).collect()
     found = {(r.topic, r.payload): r.reason for r in decoded}
     assert found == dict.fromkeys(right) | dict.fromkeys(wrong, "bad_shape")
+
+
+def test_plain_texts_need_no_json_parser_and_read_the_same(spark):
+    ts = "2024-01-01T00:00:00"
+    plain = [h.co2(ts, "kitchen", -3.5), h.humidity(ts, "room 2", 27, None), h.light(ts, "a, b", 0), h.thermo(ts, {"kitchen": 70.25, "bedroom": float("nan")})]
+    # The same values in texts that only a JSON parser can read: an escape stands for the first letter of each timestamp's name.
+    escaped = [(topic, key, text.replace('"timestamp"', '"\\u0074imestamp"')) for topic, key, text in plain]
+    log = h.log(spark, [*plain, *escaped])
+    parts = decode.plain_parts(F.col("topic"), F.col("value").cast("string")).isNotNull()
+    assert sorted((r[0], r[1]) for r in log.select("offset", parts).collect()) == [(0, True)] * 4 + [(1, False)] * 4
+    found = {(r["topic"], r["offset"]): (r["reason"], str(r["readings"])) for r in _decoded(spark, [*plain, *escaped]).collect()}
+    for topic, _, _ in plain:
+        assert found[topic, 0] == found[topic, 1] and found[topic, 0][0] is None
+
+
+def test_numbers_and_texts_outside_the_plain_form(spark):
+    ts = "2024-01-01T00:00:00"
+    texts = [f'{{"timestamp":"{ts}","room_id":"kitchen","co2":{x}}}' for x in ("1e3", "-0.5", "01", '5,"co2":"x"', '"5"')]
+    d = _decoded(spark, [("carbonsense", h.CODE, text) for text in texts]).orderBy("offset").collect()
+    assert [r["readings"] and r["readings"][0]["co2"] for r in d[:2]] == [1000.0, -0.5]
+    assert [r["reason"] for r in d[2:]] == ["bad_json", "bad_shape", "bad_shape"]
