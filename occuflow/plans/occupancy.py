@@ -250,12 +250,12 @@ def site_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = decoded_once(spark, tables_dir)
     rooms = tables.rooms(spark, tables_dir)
     r = feed_readings(decoded, rooms)
-    cells = frames_ops.judged_cells(frames_ops.room_cells(r), site_frame_sizes(rooms))
-    frame_rows = cells.select("site_id", "timestamp", "accepted").distinct()
+    judged = frames_ops.judged_rooms(r, site_frame_sizes(rooms))
+    frame_rows = judged.select("site_id", "timestamp", "accepted").distinct()
     acc = frame_rows.groupBy("site_id", F.to_date("timestamp").alias("reading_date")).agg(
         F.count("*").alias("frames"), F.count_if("accepted").alias("accepted")
     )
-    scored = scoring.score_standin(frames_ops.joined_rows(cells.where("accepted")))
+    scored = scoring.score_standin(frames_ops.rows_of_accepted(judged))
     occ = scored.groupBy("site_id", F.to_date("timestamp").alias("reading_date")).agg(
         F.count("*").alias("scored_rows"),
         F.count_if(F.col("occupancy") == 1).alias("occupied_rows"),

@@ -81,3 +81,13 @@ def test_accepted_rows_equal_brute_force_join(spark):
 def test_frame_sizes_count_distinct_rooms(spark):
     rooms = h.rooms(spark).unionByName(h.rooms(spark))
     assert site_frame_sizes(rooms).collect()[0]["n"] == 4
+
+
+def test_accepted_rows_collect_no_readings(spark):
+    # A room without a match in a complete frame neither counts nor gives a row.
+    msgs = h.complete_minute(TS) + [h.co2(TS, "attic", float("nan"))]
+    rooms = h.rooms(spark)
+    readings = decode.feed_readings(decode.decode_messages(h.log(spark, msgs), h.sites(spark)), rooms)
+    accepted = frames.accepted_rows(readings, rooms)
+    assert "collect_list" not in accepted._jdf.queryExecution().toString()
+    assert {r["room_id"] for r in accepted.collect()} == set(h.HOME_ROOMS)
